@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a lookup side that may be shipped to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to a lookup side, broadcasting it only when it is proven small.
+
+    The side is counted first; beyond ``max_rows`` the join falls back to a
+    shuffle join and adaptive execution picks the strategy.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
