@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plantao.functions.exprs import let
 from plantao.functions.text import json_string, strip
 from plantao.functions.variant import Member, is_object_member, json_text, member, raw_text, truthy
 
@@ -33,16 +34,17 @@ def date_text(v: Member) -> Column:
     Falsy values give NULL.  Exactly three "/" parts a/b/c become c-b-a,
     without padding or validation.
     """
-    s = strip(raw_text(v))
-    parts = F.split(s, "/")
-    reordered = F.concat_ws("-", F.get(parts, 2), F.get(parts, 1), F.get(parts, 0))
-    return F.when(truthy(v), F.when(F.size(parts) == 3, reordered).otherwise(s))
+    def reorder(s: Column) -> Column:
+        return let(F.split(s, "/"), lambda parts: F.when(
+            F.size(parts) == 3,
+            F.concat_ws("-", F.get(parts, 2), F.get(parts, 1), F.get(parts, 0))).otherwise(s))
+    return F.when(truthy(v), let(strip(raw_text(v)), reorder))
 
 
 def to_date_ymd(text: Column) -> Column:
     """A real date written as year-month-day with a four-digit year, else NULL."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-                  F.try_to_date(text, "y-M-d"))
+    return let(text, lambda t: F.when(t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+                                      F.try_to_date(t, "y-M-d")))
 
 
 def datetime_text(v: Member) -> Column:
@@ -52,25 +54,27 @@ def datetime_text(v: Member) -> Column:
     three "/" parts; the time token defaults to 00:00.  Seconds already
     present are not detected, so '10:30:15' becomes '10:30:15:00'.
     """
-    s = strip(raw_text(v))
-    tokens = F.split(s, " ")
-    parts = F.split(F.get(tokens, 0), "/")
-    time = F.coalesce(F.get(tokens, 1), F.lit("00:00"))
-    rebuilt = F.concat(F.get(parts, 2), F.lit("-"), F.get(parts, 1), F.lit("-"),
-                       F.get(parts, 0), F.lit(" "), time, F.lit(":00"))
-    return F.when(
-        truthy(v),
-        F.when(~s.contains("/"), s).when(F.size(parts) >= 3, rebuilt))
+    def rebuild(s: Column) -> Column:
+        tokens = F.split(s, " ")
+        time = F.coalesce(F.get(tokens, 1), F.lit("00:00"))
+        return let(F.split(F.get(tokens, 0), "/"), lambda parts: F.when(
+            ~s.contains("/"), s).when(
+            F.size(parts) >= 3,
+            F.concat(F.get(parts, 2), F.lit("-"), F.get(parts, 1), F.lit("-"),
+                     F.get(parts, 0), F.lit(" "), time, F.lit(":00"))))
+    return F.when(truthy(v), let(strip(raw_text(v)), rebuild))
 
 
 def to_local_timestamp(text: Column) -> Column:
     """A real local time 'y-M-d H:mm[:ss]' (space or T between), else NULL."""
-    shaped = text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$")
-    spaced = F.regexp_replace(text, "T", " ")
-    with_seconds = F.when(F.size(F.split(spaced, ":")) == 2,
-                          F.concat(spaced, F.lit(":00"))).otherwise(spaced)
-    return F.when(shaped, F.try_to_timestamp(with_seconds, F.lit("y-M-d H:m:s"))
-                  .cast("timestamp_ntz"))
+    def parse(t: Column) -> Column:
+        shaped = t.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$")
+        spaced = F.regexp_replace(t, "T", " ")
+        with_seconds = F.when(F.size(F.split(t, ":")) == 2,
+                              F.concat(spaced, F.lit(":00"))).otherwise(spaced)
+        return F.when(shaped, F.try_to_timestamp(with_seconds, F.lit("y-M-d H:m:s"))
+                      .cast("timestamp_ntz"))
+    return let(text, parse)
 
 
 def classification() -> Column:

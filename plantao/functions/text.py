@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Python's str.strip() removes Unicode white space plus the four ASCII
 # separators U+001C..U+001F, which Java's \s does not cover.
@@ -19,7 +20,7 @@ def strip(col: Column) -> Column:
     return F.regexp_replace(col, _STRIP_RE, "")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

@@ -62,13 +62,15 @@ def with_derived(records: DataFrame) -> DataFrame:
             .withColumn("prescription_date", ff.to_local_timestamp(F.col("datetime_text"))))
 
 
-def classify_records(records: DataFrame, companies: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, companies: DataFrame | None) -> DataFrame:
     """Scanned records with company_id, the derived dates and ``reason`` (NULL if accepted).
 
     The first reason that applies wins: not_object, tenant, missing_id,
     bad_date, bad_prescription_date.  A missing or blank date is no reason.
+    Without ``companies`` the records must already carry company_id.
     """
-    r = with_derived(stamp_tenant(records, companies))
+    stamped = records if companies is None else stamp_tenant(records, companies)
+    r = with_derived(stamped)
     reason = (
         F.when(~is_object(F.col("rec")), F.lit("not_object"))
         .when(F.col("company_id").isNull(), F.lit("tenant"))

@@ -6,19 +6,40 @@ drifted layout fails at the scan instead of deep inside a job.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField,
+    StructType, TimestampNTZType, TimestampType)
+
+_TYPES = {
+    "STRING": StringType(), "INT": IntegerType(), "BIGINT": LongType(),
+    "BOOLEAN": BooleanType(), "DATE": DateType(), "TIMESTAMP": TimestampType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+CELL = StructType([StructField("kind", StringType()), StructField("text", StringType()),
+                   StructField("seconds", LongType())])
+
+
+def _schema(ddl: str) -> StructType:
+    """A flat schema from 'name TYPE, ...' text; the grid's cell array is the one nested type."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        data_type = ArrayType(CELL) if type_name == "CELLS" else _TYPES[type_name]
+        fields.append(StructField(name, data_type))
+    return StructType(fields)
 
 _TECHNICIAN_SLOTS = ", ".join(f"technician{i} STRING" for i in range(1, 9))
 
-FEED_PAGES = StructType.fromDDL(
+FEED_PAGES = _schema(
     "run_id STRING, slug STRING, page_no INT, fetched_at TIMESTAMP, "
     "landed_at TIMESTAMP, body STRING")
 
-SHEET_GRID = StructType.fromDDL(
+SHEET_GRID = _schema(
     "slug STRING, file STRING, row_no INT, "
-    "cells ARRAY<STRUCT<kind: STRING, text: STRING, seconds: BIGINT>>")
+    "cells CELLS")
 
-COMPANIES = StructType.fromDDL(
+COMPANIES = _schema(
     "id STRING, slug STRING, name STRING, created_at TIMESTAMP")
 
 # Columns the procedure sync writes, in table order after ``id``.
@@ -32,21 +53,21 @@ PROCEDURE_COLUMNS_DDL = (
     "suspended_reason STRING, interrupted STRING, agreement STRING, "
     "validated BOOLEAN, sync_hash STRING, raw_data STRING")
 
-PROCEDURES = StructType.fromDDL(
+PROCEDURES = _schema(
     f"id STRING, {PROCEDURE_COLUMNS_DDL}, created_at TIMESTAMP, updated_at TIMESTAMP")
 
-MAPPED_COLUMNS = [f.name for f in StructType.fromDDL(PROCEDURE_COLUMNS_DDL).fields]
+MAPPED_COLUMNS = [f.name for f in _schema(PROCEDURE_COLUMNS_DDL).fields]
 PROCEDURE_TABLE_COLUMNS = [f.name for f in PROCEDURES.fields]
 
-TECHNICIANS = StructType.fromDDL("id STRING, company_id STRING, name STRING")
+TECHNICIANS = _schema("id STRING, company_id STRING, name STRING")
 
-DAILY_PRESENCE = StructType.fromDDL(
+DAILY_PRESENCE = _schema(
     "technician_id STRING, date DATE, shift STRING, company_id STRING, status STRING, "
     "entrada STRING, saida STRING, horas_trabalhadas_min INT, extra_min INT, "
     "matricula STRING, departamento STRING, fonte STRING, registered_by STRING")
 PRESENCE_COLUMNS = [f.name for f in DAILY_PRESENCE.fields]
 
-IMPORT_LOGS = StructType.fromDDL(
+IMPORT_LOGS = _schema(
     "log_id BIGINT, company_id STRING, source STRING, started_at TIMESTAMP, "
     "finished_at TIMESTAMP, status STRING, records_fetched BIGINT, "
     "records_inserted BIGINT, records_updated BIGINT, records_unchanged BIGINT, "
@@ -54,7 +75,7 @@ IMPORT_LOGS = StructType.fromDDL(
 
 # Run log rows this package appends: the stored columns plus the run id and
 # the error and duplicate counters.
-RUN_LOG = StructType.fromDDL(
+RUN_LOG = _schema(
     "import_id STRING, company_id STRING, source STRING, status STRING, "
     "records_fetched BIGINT, records_inserted BIGINT, records_updated BIGINT, "
     "records_unchanged BIGINT, records_errors BIGINT, records_duplicates BIGINT, "

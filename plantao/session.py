@@ -37,11 +37,13 @@ def work_dir(spark: SparkSession) -> str:
     machine-local fallback would not be visible to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = context_dir
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
