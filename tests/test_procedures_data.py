@@ -1,0 +1,81 @@
+"""The procedure jobs against plain-Python restatements over real folders."""
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from plantao.plans import procedures as P
+from tests import bruteforce as bf
+
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def root(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_page_cutoff(spark, root):
+    walked = bf.walk_pages(bf.table(root, "feed_pages"))
+    got = {r.run_id: (r.pages_kept, r.records_kept, r.total) for r in P.page_cutoff(spark, root).collect()}
+    want = {k: (len(w["kept"]), sum(len(d) for _, d in w["kept"]), w["total"]) for k, w in walked.items()}
+    assert got == want
+
+
+def test_rejects(spark, root):
+    want = {(run, p, pos): why for run, e in bf.extracts(root).items()
+            for p, pos, _, why in e["records"] if why is not None}
+    got = {(r.run_id, r.page_no, r.pos): r.reason for r in P.reject_rows(spark, root).collect()}
+    assert got == want
+
+
+def test_procedure_stats(spark, root):
+    want = bf.stats(root)
+    got = {r.run_id: (r.fetched, r.inserted, r.updated, r.unchanged, r.errors, r.duplicates)
+           for r in P.procedure_stats(spark, root).collect()}
+    assert {k: v for k, v in got.items() if k in want} == want
+    assert all(v == (0, 0, 0, 0, 0, 0) for k, v in got.items() if k not in want)
+    for f, i, u, n, e, d in got.values():
+        assert f == i + u + n + e + d
+
+
+@pytest.mark.parametrize("latest", [True, False])
+def test_upsert_and_backfill(spark, root, latest):
+    want = bf.backfill(root, only_latest=latest)
+    df = (P.procedure_upsert if latest else P.procedure_backfill_table)(spark, root)
+    rows = df.select("company_id", "external_id", "sync_hash", "status", "id").collect()
+    got = {(r.company_id, r.external_id): (r.sync_hash, r.status) for r in rows}
+    assert got == {k: (v[0], v[1]) for k, v in want.items()}
+    assert len({r.id for r in rows}) == len(rows)
+
+
+def test_fingerprints_match_python(spark, root):
+    want = {(run, p, pos): bf.fingerprint(rec) for run, e in bf.extracts(root).items()
+            for p, pos, rec, _ in e["records"] if isinstance(rec, dict)}
+    got = {(r.run_id, r.page_no, r.pos): r.sync_hash for r in P.row_fingerprint(spark, root).collect()}
+    assert got == want
+
+
+def test_dates_match_python(spark, root):
+    want = {}
+    for run, e in bf.extracts(root).items():
+        for p, pos, rec, _ in e["records"]:
+            if isinstance(rec, dict):
+                t = bf.date_text(rec.get("date"))
+                want[(run, p, pos)] = (t, bf.to_date(t))
+    got = {(r.run_id, r.page_no, r.pos): (r.date_text, r.procedure_date)
+           for r in P.normalize_date(spark, root).collect()}
+    assert got == want
+
+
+def test_backfill_replay_is_idempotent(spark, root):
+    from plantao.operators.merge import apply_extracts
+    from plantao.plans.feed import Feed
+    f = Feed(spark, root)
+    once = f.backfilled()
+    twice = apply_extracts(once, f.kept)
+    cols = ["company_id", "external_id", "id", "sync_hash", "status", "raw_data", "created_at"]
+    assert once.select(*cols).exceptAll(twice.select(*cols)).count() == 0
+    assert twice.select(*cols).exceptAll(once.select(*cols)).count() == 0
+    assert once.groupBy("company_id", "external_id").count().filter(F.col("count") > 1).count() == 0
