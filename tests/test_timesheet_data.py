@@ -1,0 +1,52 @@
+"""Timesheet parsing and presence merge against a row-by-row restatement."""
+
+import os
+
+import pytest
+
+from plantao.plans import attendance as A
+from tests import bruteforce_timesheet as bt
+
+FIELDS = ["nome", "matricula", "departamento", "date", "status", "entrada", "saida",
+          "horas_trabalhadas_min", "extra_min", "shift"]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_parsed_days(spark, root):
+    want = {k: tuple(v[f] for f in FIELDS) for k, v in bt.parsed_days(root).items()}
+    got = {(r.file, r.row_no): tuple(r[f] for f in FIELDS)
+           for r in A.Timesheets(spark, root).days.select("file", "row_no", *FIELDS).collect()}
+    assert got == want
+
+
+def test_presence_upsert(spark, root):
+    days = bt.parsed_days(root)
+    techs = {(t["company_id"], t["name"]): t["id"] for t in bt.table(root, "technicians")}
+    merged = {(p["technician_id"], p["date"], p["shift"]): p["status"]
+              for p in bt.table(root, "daily_presence")}
+    known_ids = {}
+    for (file, row_no), d in sorted(days.items()):
+        if d["company_id"] is None:
+            continue
+        tid = techs.get((d["company_id"], d["nome"]))
+        if tid is None:
+            tid = known_ids.setdefault((d["company_id"], d["nome"]), ("new", d["company_id"], d["nome"]))
+        merged[(tid, d["date"], d["shift"])] = d["status"]
+    t = A.Timesheets(spark, root)
+    dim = {r.id: (r.company_id, r.name) for r in t.dimension().collect()}
+    got = {}
+    for r in t.merged().collect():
+        tid = r.technician_id
+        if tid not in techs.values():
+            tid = ("new",) + dim[tid]
+        got[(tid, r.date, r.shift)] = r.status
+    assert got == merged
+
+
+def test_presence_stats_law(spark, root):
+    for r in A.presence_stats(spark, root).collect():
+        assert r.fetched == r.inserted + r.updated + r.errors + r.duplicates
