@@ -37,9 +37,9 @@ def technician_resolve(days: DataFrame, dimension: DataFrame) -> DataFrame:
             .drop("_id"))
 
 
-def presence_facts(resolved: DataFrame) -> DataFrame:
+def presence_facts(resolved: DataFrame, *extra: str) -> DataFrame:
     """The 13-column daily presence fact of each resolved day, keyed by file and row_no."""
-    return resolved.select(
+    return resolved.select(*extra,
         "file", "row_no", "technician_id", "date", "shift", "company_id", "status",
         "entrada", "saida", "horas_trabalhadas_min", "extra_min", "matricula", "departamento",
         F.lit(SOURCE).alias("fonte"), F.lit(None).cast("string").alias("registered_by"))
