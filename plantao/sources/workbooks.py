@@ -1,0 +1,177 @@
+"""Reading timesheet workbooks (.xlsx) into ordered rows of typed cells.
+
+Files are read with Spark's binaryFile source and parsed inside
+``mapInArrow`` with zipfile and ElementTree, one workbook at a time, so the
+work spreads over files.  Only the active sheet is read, with cached values:
+shared and inline strings and formula results are text, numbers with an
+elapsed-time format such as ``[h]:mm`` are durations in whole seconds,
+clock formats are times, date formats datetimes.  Skipped rows are emitted
+as empty rows, because a blank row ends an employee block, and skipped
+cells inside a row as empty cells.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plantao.schemas import SHEET_GRID
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+
+# Built-in number formats that show dates, clock times or elapsed times.
+_BUILTIN_DATES = {14, 15, 16, 17, 22}
+_BUILTIN_TIMES = {18, 19, 20, 21, 45, 47}
+_BUILTIN_ELAPSED = {46}
+
+_SLUG_FROM_PATH = r"([^/]+)/[0-9]{4}-[0-9]{2}/[^/]+$"
+
+_ARROW_SCHEMA = pa.schema([
+    ("file", pa.string()), ("row_no", pa.int32()),
+    ("cells", pa.list_(pa.struct([("kind", pa.string()), ("text", pa.string()),
+                                  ("seconds", pa.int64())])))])
+
+
+def _col_index(ref: str) -> int:
+    n = 0
+    for ch in re.match(r"[A-Z]+", ref).group(0):
+        n = n * 26 + ord(ch) - 64
+    return n - 1
+
+
+def _format_kinds(zf: zipfile.ZipFile) -> list[str]:
+    """Kind ('duration', 'time', 'datetime' or 'number') per cell style index."""
+    try:
+        root = ET.fromstring(zf.read("xl/styles.xml"))
+    except KeyError:
+        return []
+    custom = {int(f.get("numFmtId")): f.get("formatCode", "")
+              for f in root.iterfind("m:numFmts/m:numFmt", _NS)}
+    kinds = []
+    for xf in root.iterfind("m:cellXfs/m:xf", _NS):
+        fid = int(xf.get("numFmtId", "0"))
+        code = re.sub(r'"[^"]*"|\\.', "", custom.get(fid, "")).lower()
+        if fid in _BUILTIN_ELAPSED or re.search(r"\[h+\]|\[m+\]|\[s+\]", code):
+            kinds.append("duration")
+        elif fid in _BUILTIN_TIMES or (code and re.search(r"h", code) and not re.search(r"[dy]", code)):
+            kinds.append("time")
+        elif fid in _BUILTIN_DATES or (code and re.search(r"[dy]", code)):
+            kinds.append("datetime")
+        else:
+            kinds.append("number")
+    return kinds
+
+
+def _active_sheet(zf: zipfile.ZipFile) -> str:
+    wb = ET.fromstring(zf.read("xl/workbook.xml"))
+    view = wb.find("m:bookViews/m:workbookView", _NS)
+    active = int(view.get("activeTab", "0")) if view is not None else 0
+    sheets = wb.findall("m:sheets/m:sheet", _NS)
+    rid = sheets[active].get(f"{{{_NS['r']}}}id")
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.iterfind("p:Relationship", _NS):
+        if rel.get("Id") == rid:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+    raise ValueError("active sheet not found")
+
+
+def _clock_text(seconds: int) -> str:
+    sign = "-" if seconds < 0 else ""
+    s = abs(seconds)
+    return f"{sign}{s // 3600:02d}:{(s % 3600) // 60:02d}"
+
+
+def parse_workbook(data: bytes) -> list[tuple[int, list[dict]]]:
+    """(row_no, cells) of the active sheet, with skipped rows as empty rows."""
+    zf = zipfile.ZipFile(io.BytesIO(data))
+    try:
+        shared = [("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+                  for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+    except KeyError:
+        shared = []
+    kinds = _format_kinds(zf)
+    sheet = ET.fromstring(zf.read(_active_sheet(zf)))
+    rows, last = [], 0
+    for row in sheet.iterfind("m:sheetData/m:row", _NS):
+        row_no = int(row.get("r", last + 1))
+        rows.extend((n, []) for n in range(last + 1, row_no))
+        cells: list[dict] = []
+        for c in row.iterfind("m:c", _NS):
+            idx = _col_index(c.get("r")) if c.get("r") else len(cells)
+            cells.extend({"kind": "empty", "text": None, "seconds": None}
+                         for _ in range(len(cells), idx))
+            t = c.get("t", "n")
+            v = c.find("m:v", _NS)
+            value = v.text if v is not None else None
+            if t == "inlineStr":
+                text = "".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t"))
+                cell = {"kind": "text", "text": text, "seconds": None}
+            elif value is None:
+                cell = {"kind": "empty", "text": None, "seconds": None}
+            elif t == "s":
+                cell = {"kind": "text", "text": shared[int(value)], "seconds": None}
+            elif t in ("str", "e"):
+                cell = {"kind": "text", "text": value, "seconds": None}
+            elif t == "b":
+                cell = {"kind": "boolean", "text": "TRUE" if value == "1" else "FALSE", "seconds": None}
+            else:
+                style = int(c.get("s", "0"))
+                kind = kinds[style] if style < len(kinds) else "number"
+                num = float(value)
+                if kind == "duration":
+                    secs = round(num * 86400)
+                    cell = {"kind": "duration", "text": _clock_text(secs), "seconds": secs}
+                elif kind == "time":
+                    cell = {"kind": "time", "text": _clock_text(round(num * 86400) % 86400),
+                            "seconds": None}
+                else:
+                    text = str(int(num)) if num.is_integer() else repr(num)
+                    cell = {"kind": kind, "text": text, "seconds": None}
+            cells.append(cell)
+        rows.append((row_no, cells))
+        last = row_no
+    return rows
+
+
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = batch.column("content").to_pylist()
+        files, row_nos, cells = [], [], []
+        for path, content in zip(paths, contents):
+            for row_no, row in parse_workbook(content):
+                files.append(path)
+                row_nos.append(row_no)
+                cells.append(row)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(files, pa.string()), pa.array(row_nos, pa.int32()),
+             pa.array(cells, _ARROW_SCHEMA.field("cells").type)], schema=_ARROW_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, path: str, base: str | None = None,
+                   slug_pattern: str = _SLUG_FROM_PATH) -> DataFrame:
+    """Cells of every workbook under ``path`` (a folder or glob) as grid rows.
+
+    ``file`` is the path relative to ``base`` when given; the tenant slug
+    is taken from the folder layout ``<slug>/<yyyy-mm>/<file>``.
+    """
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+           .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    grid = raw.mapInArrow(_scan, "file string, row_no int, cells array<struct<kind:string,"
+                                 "text:string,seconds:bigint>>")
+    if base is not None:
+        prefix = base.rstrip("/") + "/"
+        grid = grid.withColumn("file", F.regexp_replace(
+            F.regexp_replace("file", r"^file:", ""), "^" + re.escape(prefix), ""))
+    return grid.select(F.regexp_extract("file", slug_pattern, 1).alias("slug"), "file", "row_no",
+                       "cells").select(*[f.name for f in SHEET_GRID.fields])
