@@ -36,11 +36,13 @@ def apply_extracts(stored: DataFrame, kept: DataFrame) -> DataFrame:
     fetched_at of the last write.
     """
     payload = [c for c in MAPPED_COLUMNS if c not in KEY]
-    base = stored.select(
+    # Both sides hash-partitioned by the key: the union keeps that
+    # partitioning, so the per-key window needs no further shuffle.
+    base = stored.repartition(*KEY).select(
         *KEY, *payload, "id", "created_at", "updated_at",
         F.lit(0).alias("_seq"), F.lit(_EPOCH).cast("timestamp").alias("_at"),
         F.lit("").alias("_run"))
-    incoming = kept.select(
+    incoming = kept.repartition(*KEY).select(
         *KEY, *payload,
         F.lit(None).cast("string").alias("id"),
         F.lit(None).cast("timestamp").alias("created_at"),
