@@ -4,8 +4,7 @@ A sheet is a run of rows per employee: header rows with labelled cells, a
 column title row, one row per day and a totals row.  A block is a maximal
 run of non-day rows plus the run of day rows right after it; its header is
 the last 10 of those non-day rows.  Rows are ordered by row_no within a
-file, and every window here is partitioned by file so one shuffle serves
-them all.
+file.
 """
 
 from __future__ import annotations
@@ -19,6 +18,9 @@ from plantao.operators.tenant import stamp_tenant
 
 HEADER_ROWS = 10
 
+# Consecutive row numbers scanned together when splitting sheets into blocks.
+BUCKET_ROWS = 4096
+
 # Departments whose employees are synced.
 TARGET_DEPARTMENTS = (
     "Téc. Enfermagem R1 Dia",
@@ -45,29 +47,52 @@ def _cell(i: int) -> Column:
     return F.get(F.col("cells"), i)
 
 
-def mark_blocks(grid: DataFrame) -> DataFrame:
-    """Every distinct grid row with is_day, block_no, block_row, header_from and is_header."""
-    by_file = Window.partitionBy("file").orderBy("row_no")
+def mark_blocks(grid: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Every distinct grid row with is_day, block_no, block_row, header_from and is_header.
+
+    Block numbers are a running count of block starts per file.  To keep a
+    very large file from landing in one task, rows are cut into buckets of
+    ``bucket_rows`` consecutive row numbers: each bucket is scanned on its
+    own, a one-row-per-bucket summary carries the previous bucket's last row
+    kind and the count of earlier block starts, and only that summary is
+    ordered per file.  Header and first-day lookups are then windows per
+    block, which is bounded by one employee's rows.
+    """
     first = _cell(0)
     is_day = F.coalesce((first.kind == "text")
                         & strip(first.text).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}"), F.lit(False))
-    g = (grid
-         .withColumn("_copy", F.coalesce(F.lag("row_no").over(by_file) == F.col("row_no"),
-                                         F.lit(False)))
-         .filter(~F.col("_copy")).drop("_copy")
-         .withColumn("is_day", is_day)
-         .withColumn("_prev_day", F.lag("is_day").over(by_file))
-         .withColumn("_new", (F.col("_prev_day").isNull()
-                              | (~F.col("is_day") & F.col("_prev_day"))).cast("int"))
-         .withColumn("block_no", F.sum("_new").over(
-             by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    rows = (grid.dropDuplicates(["file", "row_no"])
+            .withColumn("is_day", is_day)
+            .withColumn("_bucket", F.floor(F.col("row_no") / bucket_rows)))
+    in_bucket = Window.partitionBy("file", "_bucket").orderBy("row_no")
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (rows.withColumn("_prev_local", F.lag("is_day").over(in_bucket))
+            .withColumn("_inner_new", (F.col("_prev_local").isNotNull() & ~F.col("is_day")
+                                       & F.col("_prev_local")).cast("int")))
+    summary = (rows.groupBy("file", "_bucket")
+               .agg(F.min_by("is_day", "row_no").alias("_first_day"),
+                    F.max_by("is_day", "row_no").alias("_last_day"),
+                    F.sum("_inner_new").alias("_inner")))
+    by_bucket = Window.partitionBy("file").orderBy("_bucket")
+    summary = (summary.withColumn("_prev_last", F.lag("_last_day").over(by_bucket))
+               .withColumn("_starts", F.col("_inner") + (
+                   F.col("_prev_last").isNull()
+                   | (~F.col("_first_day") & F.col("_prev_last"))).cast("int"))
+               .withColumn("_offset", F.coalesce(F.sum("_starts").over(
+                   by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .select("file", "_bucket", "_prev_last", "_offset"))
+    g = rows.join(summary, ["file", "_bucket"])
+    prev_day = F.coalesce(F.col("_prev_local"), F.col("_prev_last"))
+    g = (g.withColumn("_new", (prev_day.isNull() | (~F.col("is_day") & prev_day)).cast("int"))
+         .withColumn("block_no", F.col("_offset") + F.sum("_new").over(upto)))
     block = Window.partitionBy("file", "block_no")
     from_end = Window.partitionBy("file", "block_no", "is_day").orderBy(F.col("row_no").desc())
     g = (g.withColumn("_from_end", F.row_number().over(from_end))
          .withColumn("is_header", ~F.col("is_day") & (F.col("_from_end") <= HEADER_ROWS))
          .withColumn("block_row", F.min(F.when(F.col("is_day"), F.col("row_no"))).over(block))
          .withColumn("header_from", F.min(F.when(F.col("is_header"), F.col("row_no"))).over(block)))
-    return g.drop("_prev_day", "_new", "_from_end")
+    return g.drop("_bucket", "_prev_local", "_inner_new", "_prev_last", "_offset", "_new",
+                  "_from_end")
 
 
 def report_blocks(marked: DataFrame) -> DataFrame:
