@@ -61,11 +61,13 @@ def mark_blocks(grid: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     first = _cell(0)
     is_day = F.coalesce((first.kind == "text")
                         & strip(first.text).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}"), F.lit(False))
-    rows = (grid.dropDuplicates(["file", "row_no"])
-            .withColumn("is_day", is_day)
-            .withColumn("_bucket", F.floor(F.col("row_no") / bucket_rows)))
     in_bucket = Window.partitionBy("file", "_bucket").orderBy("row_no")
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (grid.withColumn("_bucket", F.floor(F.col("row_no") / bucket_rows))
+            .withColumn("_copy", F.coalesce(F.lag("row_no").over(in_bucket) == F.col("row_no"),
+                                            F.lit(False)))
+            .filter(~F.col("_copy")).drop("_copy")
+            .withColumn("is_day", is_day))
     rows = (rows.withColumn("_prev_local", F.lag("is_day").over(in_bucket))
             .withColumn("_inner_new", (F.col("_prev_local").isNotNull() & ~F.col("is_day")
                                        & F.col("_prev_local")).cast("int")))
