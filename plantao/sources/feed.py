@@ -22,48 +22,82 @@ def _page_data(v: Column) -> Column:
     return F.try_variant_get(v, "$.data", "array<variant>")
 
 
-def mark_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One row per distinct (run_id, page_no) with the parsed body and a ``kept`` flag.
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """One row per (run_id, page_no), the body parsed into VARIANT ``v``.
+
+    Rows without a run or page number belong to no walk and are left out.
+    Repeated rows of a page are identical, so any one copy stands for it.
+    Rows spread over tasks by (run_id, page_no), so a large extract is not
+    gathered into one task, and the parse runs after that shuffle, on all
+    tasks.  Every column is read below the shuffle so that the plans which
+    derive page facts and the plans which read bodies share one exchange.
+    """
+    once = Window.partitionBy("run_id", "page_no").orderBy("fetched_at", "slug", "body")
+    return (pages
+            .filter(F.col("run_id").isNotNull() & F.col("page_no").isNotNull())
+            .select("run_id", "slug", "page_no", "fetched_at", "body")
+            .withColumn("_copy", F.row_number().over(once))
+            .filter(F.col("_copy") == 1)
+            .select("run_id", "slug", "page_no", "fetched_at",
+                    F.try_parse_json("body").alias("v")))
+
+
+def page_facts(parsed: DataFrame) -> DataFrame:
+    """The small per-page facts the cutoff needs: element count, validity, page total."""
+    data = _page_data(F.col("v"))
+    n = F.coalesce(F.size(data), F.lit(0))
+    return parsed.select(
+        "run_id", "slug", "page_no", "fetched_at",
+        n.alias("n"),
+        (is_object(F.col("v")) & data.isNotNull() & (n > 0)).alias("valid"),
+        F.when(is_integer(field(F.col("v"), "total")),
+               F.try_variant_get(F.col("v"), "$.total", "bigint")).alias("page_total"))
+
+
+def _raw_facts(pages: DataFrame) -> DataFrame:
+    """Page facts of every landed row, taken where the row is read."""
+    return page_facts(pages.select("run_id", "slug", "page_no", "fetched_at",
+                                   F.try_parse_json("body").alias("v")))
 
-    Adds ``v`` (the body as VARIANT), ``n`` (elements in data), ``total``
-    (page 1's integer total, NULL otherwise) and ``kept``.  All window
-    functions share one partitioning by run_id, so this is a single shuffle;
-    an extract's pages are few, so no partition grows with the tenant.
+
+def mark_pages(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Add ``total`` (page 1's integer total, NULL otherwise) and ``kept`` to page facts.
+
+    Repeated facts of a page (from repeated identical rows) count once.
+
+    The walk is a set of window functions over one partitioning by run_id.
+    Only the facts of a page (a few dozen bytes) go through that window, never
+    its body, so even an extract with millions of pages sorts in memory-sized
+    runs.
     """
     by_run = Window.partitionBy("run_id").orderBy("page_no")
     upto_here = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_here = by_run.rowsBetween(Window.unboundedPreceding, -1)
     whole_run = Window.partitionBy("run_id")
 
-    p = (pages
+    p = (facts
          .withColumn("_copy", F.coalesce(F.lag("page_no").over(by_run) == F.col("page_no"),
                                          F.lit(False)))
          .filter(~F.col("_copy")).drop("_copy")
-         .withColumn("v", F.try_parse_json("body"))
-         .withColumn("_data", _page_data(F.col("v")))
-         .withColumn("n", F.coalesce(F.size("_data"), F.lit(0)))
-         .withColumn("_valid", is_object(F.col("v")) & F.col("_data").isNotNull() & (F.col("n") > 0))
-         .withColumn("_page_total",
-                     F.when(is_integer(field(F.col("v"), "total")),
-                            F.try_variant_get(F.col("v"), "$.total", "bigint")))
-         .withColumn("total", F.max(F.when(F.col("page_no") == 1, F.col("_page_total")))
+         .withColumn("total", F.max(F.when(F.col("page_no") == 1, F.col("page_total")))
                      .over(whole_run))
          .withColumn("_in_sequence", F.col("page_no") == F.row_number().over(by_run))
-         .withColumn("_broken", F.max(~F.col("_valid") | ~F.col("_in_sequence")).over(upto_here))
+         .withColumn("_broken", F.max(~F.col("valid") | ~F.col("_in_sequence")).over(upto_here))
          .withColumn("_read", F.sum("n").over(upto_here))
          .withColumn("_stop", (F.col("n") < page_size)
                      | (F.col("_read") >= F.coalesce(F.col("total"), F.lit(0))))
          .withColumn("_stopped", F.coalesce(F.max("_stop").over(before_here), F.lit(False)))
          .withColumn("kept", ~F.col("_broken") & ~F.col("_stopped"))
-         .withColumn("valid", F.col("_valid"))
          )
-    return p.drop("_data", "_page_total", "_in_sequence", "_broken", "_read", "_stop",
-                  "_stopped", "_valid")
+    return p.drop("page_total", "_in_sequence", "_broken", "_read", "_stop", "_stopped")
 
 
 def page_cutoff(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """One row per extract: pages and records kept, the announced total, completeness."""
-    marked = mark_pages(pages, page_size)
+    """One row per extract: pages and records kept, the announced total, completeness.
+
+    Bodies are parsed where they are read and only their facts are shuffled.
+    """
+    marked = mark_pages(_raw_facts(pages), page_size)
     return (marked.groupBy("run_id")
             .agg(F.min("slug").alias("slug"),
                  F.min("fetched_at").alias("fetched_at"),
@@ -79,10 +113,14 @@ def scan_records(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     Columns: run_id, slug, page_no, fetched_at, pos (0-based index in data),
     rec (the element as VARIANT) and record (the element as JSON text).
-    Nothing is trimmed or deduplicated.
+    Nothing is trimmed or deduplicated.  The kept flags come from the page
+    facts, walked per extract without bodies, and are joined back to the
+    parsed bodies on (run_id, page_no), the key the bodies are already
+    partitioned by, so bodies cross the network once.
     """
-    kept = mark_pages(pages, page_size).filter("kept")
-    return (kept
+    parsed = parse_pages(pages)
+    kept = mark_pages(page_facts(parsed), page_size).filter("kept").select("run_id", "page_no")
+    return (parsed.join(kept, ["run_id", "page_no"], "left_semi")
             .select("run_id", "slug", "page_no", "fetched_at",
                     F.posexplode(_page_data(F.col("v"))).alias("pos", "rec"))
             .withColumn("record", F.to_json("rec")))
