@@ -26,14 +26,11 @@ KEY = ["company_id", "external_id"]
 _EPOCH = "0001-01-01 00:00:00"
 
 
-def apply_extracts(stored: DataFrame, kept: DataFrame) -> DataFrame:
-    """The procedures table after applying every extract of ``kept`` in fetched_at order.
+def _versions(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """Stored rows and incoming records of each key in write order, flagged ``_written``.
 
-    ``kept`` holds one mapped record per (run_id, key) with its fetched_at.
-    Stored rows whose key never appears pass through unchanged.  Written
-    rows keep the stored id and created_at; new keys get an id derived from
-    the key and created_at of their first write; updated_at is the
-    fetched_at of the last write.
+    ``_seq`` is 0 for the stored row and 1 for incoming records, ``_at`` and
+    ``_run`` are the incoming record's fetched_at and run id.
     """
     payload = [c for c in MAPPED_COLUMNS if c not in KEY]
     # Both sides hash-partitioned by the key: the union keeps that
@@ -49,14 +46,27 @@ def apply_extracts(stored: DataFrame, kept: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("updated_at"),
         F.lit(1).alias("_seq"), F.col("fetched_at").alias("_at"), F.col("run_id").alias("_run"))
 
-    by_key = Window.partitionBy(*KEY)
-    in_order = by_key.orderBy("_seq", "_at", "_run")
-    order = F.struct("_seq", "_at", "_run")
+    in_order = Window.partitionBy(*KEY).orderBy("_seq", "_at", "_run")
     prev_hash = F.lag("sync_hash").over(in_order)
     written = (F.col("_seq") == 0) | prev_hash.isNull() | (prev_hash != F.col("sync_hash"))
+    return (base.unionByName(incoming)
+            .withColumn("_prev_hash", prev_hash)
+            .withColumn("_written", written))
+
 
-    versions = (base.unionByName(incoming)
-                .withColumn("_written", written)
+def apply_extracts(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """The procedures table after applying every extract of ``kept`` in fetched_at order.
+
+    ``kept`` holds one mapped record per (run_id, key) with its fetched_at.
+    Stored rows whose key never appears pass through unchanged.  Written
+    rows keep the stored id and created_at; new keys get an id derived from
+    the key and created_at of their first write; updated_at is the
+    fetched_at of the last write.
+    """
+    payload = [c for c in MAPPED_COLUMNS if c not in KEY]
+    by_key = Window.partitionBy(*KEY)
+    order = F.struct("_seq", "_at", "_run")
+    versions = (_versions(stored, kept)
                 .withColumn("_final", F.max(F.when(F.col("_written"), order)).over(by_key))
                 .withColumn("_stored_id", F.max(F.when(F.col("_seq") == 0, F.col("id"))).over(by_key))
                 .withColumn("_stored_created",
@@ -73,3 +83,35 @@ def apply_extracts(stored: DataFrame, kept: DataFrame) -> DataFrame:
         .otherwise(F.col("created_at")).alias("created_at"),
         F.when(from_feed, F.col("_at")).otherwise(F.col("updated_at")).alias("updated_at"),
     ).select(*PROCEDURE_TABLE_COLUMNS)
+
+
+# Mapped columns whose raw fields make up the fingerprint.
+WATCHED_COLUMNS = [
+    "bed", "end_time", "localization", "status", "start_time",
+    *[f"technician{i}" for i in range(1, 9)],
+]
+
+
+def version_history(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """Every version the extracts write, per key, with the extract that wrote it.
+
+    One row per written incoming record: the key, ``version_no`` (1 for the
+    first write from the feed), run_id and fetched_at of the extract,
+    ``change`` ('new' when the key had no stored row and this is its first
+    write, 'changed' otherwise), ``previous_hash`` (the fingerprint it
+    replaced; NULL for new keys and stored rows without one), ``sync_hash``
+    and the watched columns.  Records equal to the last written version are
+    not versions.  The rows come from the same per-key window as the merge.
+    """
+    by_key = Window.partitionBy(*KEY)
+    written = (_versions(stored, kept)
+               .withColumn("_has_stored", F.max((F.col("_seq") == 0).cast("int")).over(by_key) == 1)
+               .filter((F.col("_seq") == 1) & F.col("_written")))
+    numbered = written.withColumn(
+        "version_no", F.row_number().over(by_key.orderBy("_at", "_run")).cast("int"))
+    change = F.when(~F.col("_has_stored") & (F.col("version_no") == 1), F.lit("new")) \
+        .otherwise(F.lit("changed"))
+    return numbered.select(
+        *KEY, "version_no", F.col("_run").alias("run_id"), F.col("_at").alias("fetched_at"),
+        change.alias("change"), F.col("_prev_hash").alias("previous_hash"), "sync_hash",
+        *WATCHED_COLUMNS)

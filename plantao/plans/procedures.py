@@ -155,6 +155,13 @@ def procedure_backfill_table(spark: SparkSession, root: str) -> DataFrame:
     return Feed(spark, root).backfilled()
 
 
+def procedure_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per procedure key, each version the extracts write, with the extract that wrote it."""
+    from plantao.operators.merge import version_history
+    f = Feed(spark, root)
+    return version_history(f.stored, f.kept)
+
+
 def stored_hash_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows whose fingerprint is missing or does not match their raw record."""
     p = Tables(spark, root).procedures.withColumn("_rv", F.try_parse_json("raw_data"))

@@ -79,3 +79,13 @@ def test_backfill_replay_is_idempotent(spark, root):
     assert once.select(*cols).exceptAll(twice.select(*cols)).count() == 0
     assert twice.select(*cols).exceptAll(once.select(*cols)).count() == 0
     assert once.groupBy("company_id", "external_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_procedure_timeline(spark, root):
+    want = bf.timeline(root)
+    got = {}
+    for r in P.procedure_timeline(spark, root).collect():
+        got.setdefault((r.company_id, r.external_id), []).append(
+            (r.version_no, (r.run_id, r.change, r.previous_hash, r.sync_hash)))
+    assert all(sorted(n for n, _ in vs) == list(range(1, len(vs) + 1)) for vs in got.values())
+    assert {k: [v for _, v in sorted(vs)] for k, vs in got.items()} == want
