@@ -259,6 +259,34 @@ def overtime_ranking(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
             .select("company_id", "month", "rank", "name", "extra_min"))
 
 
+# Statuses of a day the technician was expected to work.
+ROSTERED_STATUSES = ("presente", "falta", "ausente")
+
+
+def attendance_rate(presence: DataFrame) -> DataFrame:
+    """Per tenant, technician and month: rostered days, present days and their ratio.
+
+    A day is rostered when any of its rows has a status the technician was
+    expected to work on (present, absence without leave, no punch); days off,
+    holidays and leave are not rostered.  A day counts once even with a day
+    and a night row.  The rate is NULL for months with no rostered day.
+    """
+    s = F.col("status")
+    return (presence.groupBy("company_id", "technician_id", _month("date").alias("month"))
+            .agg(F.max("name").alias("name"),
+                 F.count_distinct(F.when(s.isin(*ROSTERED_STATUSES), F.col("date")))
+                 .alias("rostered_days"),
+                 F.count_distinct(F.when(s == "presente", F.col("date"))).alias("present_days"))
+            .withColumn("attendance_rate",
+                        F.when(F.col("rostered_days") > 0,
+                               F.round(F.col("present_days") / F.col("rostered_days"), 4))))
+
+
+def technician_attendance_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly attendance rate per technician over the merged presence table."""
+    return attendance_rate(merged_presence(spark, root))
+
+
 def absence_report(spark: SparkSession, root: str) -> DataFrame:
     p = merged_presence(spark, root)
     return (p.groupBy("company_id", "departamento", _month("date").alias("month"), "status")

@@ -78,3 +78,33 @@ def test_connected_components_long_chain(spark):
                                      "company_id string, nome string, matricula string")
     got = {r.nome: r.cluster for r in connected_components(names_df, edges_df).collect()}
     assert got == _union_find(edges, names)
+
+
+def test_attendance_rate(spark):
+    from plantao.plans.reports import attendance_rate
+    d = dt.date
+    rows = [
+        # Made-up presence rows: a day and a night row on one date, a null
+        # status, a month of days off only, and two tenants sharing an id.
+        ("c1", "t1", "Ana", d(2026, 10, 1), "presente"),
+        ("c1", "t1", "Ana", d(2026, 10, 1), "falta"),
+        ("c1", "t1", "Ana", d(2026, 10, 2), "falta"),
+        ("c1", "t1", "Ana", d(2026, 10, 3), "folga"),
+        ("c1", "t1", "Ana", d(2026, 10, 4), None),
+        ("c1", "t1", "Ana", d(2026, 10, 5), "ausente"),
+        ("c1", "t1", "Ana", d(2026, 11, 1), "ferias"),
+        ("c2", "t1", "Ana B", d(2026, 10, 1), "presente"),
+        ("c1", "t2", None, d(2026, 10, 9), "presente"),
+        ("c1", "t2", None, d(2026, 10, 9), "presente"),
+    ]
+    df = spark.createDataFrame(
+        rows, "company_id string, technician_id string, name string, date date, status string")
+    got = {(r.company_id, r.technician_id, r.month): (r.name, r.rostered_days, r.present_days,
+                                                      r.attendance_rate)
+           for r in attendance_rate(df).collect()}
+    assert got == {
+        ("c1", "t1", d(2026, 10, 1)): ("Ana", 3, 1, 0.3333),
+        ("c1", "t1", d(2026, 11, 1)): ("Ana", 0, 0, None),
+        ("c2", "t1", d(2026, 10, 1)): ("Ana B", 1, 1, 1.0),
+        ("c1", "t2", d(2026, 10, 1)): (None, 1, 1, 1.0),
+    }

@@ -50,3 +50,19 @@ def test_presence_upsert(spark, root):
 def test_presence_stats_law(spark, root):
     for r in A.presence_stats(spark, root).collect():
         assert r.fetched == r.inserted + r.updated + r.errors + r.duplicates
+
+
+def test_attendance_rate_matches_presence(spark, root):
+    from plantao.plans import reports as R
+    rostered, present = {}, {}
+    for r in R.merged_presence(spark, root).collect():
+        k = (r.company_id, r.technician_id, r.date.replace(day=1) if r.date else None)
+        rostered.setdefault(k, set())
+        present.setdefault(k, set())
+        if r.status in ("presente", "falta", "ausente"):
+            rostered[k].add(r.date)
+        if r.status == "presente":
+            present[k].add(r.date)
+    got = {(r.company_id, r.technician_id, r.month): (r.rostered_days, r.present_days)
+           for r in R.technician_attendance_rate(spark, root).collect()}
+    assert got == {k: (len(rostered[k]), len(present[k])) for k in rostered}
