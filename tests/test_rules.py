@@ -80,6 +80,20 @@ def test_connected_components_long_chain(spark):
     assert got == _union_find(edges, names)
 
 
+def test_connected_components_reversed_long_chain(spark):
+    # Made-up names and numbers: a 120-name chain whose smallest name sits at
+    # the far end, plus a star around one shared number.
+    chain = [f"z{119 - i:03d}" for i in range(120)]
+    edges = [(chain[i], f"k{i}") for i in range(119)] + [(chain[i + 1], f"k{i}") for i in range(119)]
+    edges += [(f"s{i}", "hub") for i in range(5)]
+    names = chain + [f"s{i}" for i in range(5)]
+    names_df = spark.createDataFrame([("c", n) for n in names], "company_id string, nome string")
+    edges_df = spark.createDataFrame([("c", n, m) for n, m in edges],
+                                     "company_id string, nome string, matricula string")
+    got = {r.nome: r.cluster for r in connected_components(names_df, edges_df).collect()}
+    assert got == _union_find(edges, names)
+
+
 def test_attendance_rate(spark):
     from plantao.plans.reports import attendance_rate
     d = dt.date
