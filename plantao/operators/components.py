@@ -25,16 +25,16 @@ def connected_components(names: DataFrame, edges: DataFrame) -> DataFrame:
         per_name = (edges.join(per_number, ["company_id", "matricula"])
                     .groupBy(*key).agg(F.min("_m").alias("_n")))
         moved = (labels.join(per_name, key, "left")
-                 .select(*key, F.least(F.col("cluster"), F.coalesce("_n", F.col("cluster")))
+                 .select(*key, F.col("cluster").alias("_old"),
+                         F.least(F.col("cluster"), F.coalesce("_n", F.col("cluster")))
                          .alias("cluster")))
         of_label = moved.select("company_id", F.col("nome").alias("cluster"),
                                 F.col("cluster").alias("_jump"))
         nxt = (moved.join(of_label, ["company_id", "cluster"], "left")
                .select(*key, F.least(F.col("cluster"), F.coalesce("_jump", F.col("cluster")))
-                       .alias("cluster"))
+                       .alias("cluster"), "_old")
                .checkpoint())
-        changed = (nxt.join(labels.withColumnRenamed("cluster", "_old"), key)
-                   .filter(F.col("cluster") != F.col("_old")).limit(1).count())
-        labels = nxt
+        changed = nxt.filter(F.col("cluster") != F.col("_old")).limit(1).count()
+        labels = nxt.drop("_old")
         if changed == 0:
             return labels
