@@ -17,6 +17,7 @@ QUERIES = {
     "tenant_lookup": P.tenant_lookup,
     "late_landings": P.late_landings,
     "page_cutoff": P.page_cutoff,
+    "extract_audit": P.extract_audit,
     "sync_health": R.sync_health,
     "technician_name_variants": R.technician_name_variants,
 }
