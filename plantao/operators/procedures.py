@@ -202,11 +202,13 @@ def latest_extracts(runs: DataFrame) -> DataFrame:
     """Per tenant, the extract with the greatest fetched_at (ties: greatest run_id).
 
     ``runs`` has one row per extract with company_id and fetched_at.
+    An aggregate, not a window: the greatest (fetched_at, run_id) pair is
+    combined map-side, so a tenant with most of the extracts is not one task.
     """
-    runs = runs.filter(F.col("company_id").isNotNull())
-    w = Window.partitionBy("company_id").orderBy(F.col("fetched_at").desc(), F.col("run_id").desc())
-    return (runs.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-            .select("company_id", "run_id"))
+    latest = F.max(F.struct(F.col("fetched_at").isNotNull().alias("_has"), "fetched_at", "run_id"))
+    return (runs.filter(F.col("company_id").isNotNull())
+            .groupBy("company_id").agg(latest.alias("_l"))
+            .select("company_id", F.col("_l.run_id").alias("run_id")))
 
 
 def run_times(pages: DataFrame) -> DataFrame:

@@ -122,3 +122,13 @@ def test_attendance_rate(spark):
         ("c2", "t1", d(2026, 10, 1)): ("Ana B", 1, 1, 1.0),
         ("c1", "t2", d(2026, 10, 1)): (None, 1, 1, 1.0),
     }
+
+
+def test_latest_extracts_ties_and_missing_times(spark):
+    from plantao.operators.procedures import latest_extracts
+    t = dt.datetime(2026, 10, 2, 12, 0)
+    rows = [("c1", "r1", t), ("c1", "r3", t), ("c1", "r2", t - dt.timedelta(days=1)),
+            ("c1", "r9", None), ("c2", "r5", None), ("c2", "r4", None), (None, "r0", t)]
+    df = spark.createDataFrame(rows, "company_id string, run_id string, fetched_at timestamp")
+    got = {r.company_id: r.run_id for r in latest_extracts(df).collect()}
+    assert got == {"c1": "r3", "c2": "r5"}
