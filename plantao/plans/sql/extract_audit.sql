@@ -14,6 +14,7 @@ WITH per_page AS (
     FROM per_page GROUP BY run_id
 ), pages AS (
     SELECT DISTINCT run_id, slug, page_no, fetched_at, body FROM feed_pages
+    WHERE run_id IS NOT NULL AND page_no IS NOT NULL
 ), parsed AS (
     SELECT *,
            coalesce(json_valid(body), false) AS readable,

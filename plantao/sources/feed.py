@@ -55,9 +55,10 @@ def page_facts(parsed: DataFrame) -> DataFrame:
 
 
 def _raw_facts(pages: DataFrame) -> DataFrame:
-    """Page facts of every landed row, taken where the row is read."""
-    return page_facts(pages.select("run_id", "slug", "page_no", "fetched_at",
-                                   F.try_parse_json("body").alias("v")))
+    """Page facts of every numbered landed row, taken where the row is read."""
+    numbered = pages.filter(F.col("run_id").isNotNull() & F.col("page_no").isNotNull())
+    return page_facts(numbered.select("run_id", "slug", "page_no", "fetched_at",
+                                      F.try_parse_json("body").alias("v")))
 
 
 def mark_pages(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

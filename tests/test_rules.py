@@ -132,3 +132,14 @@ def test_latest_extracts_ties_and_missing_times(spark):
     df = spark.createDataFrame(rows, "company_id string, run_id string, fetched_at timestamp")
     got = {r.company_id: r.run_id for r in latest_extracts(df).collect()}
     assert got == {"c1": "r3", "c2": "r5"}
+
+
+def test_unnumbered_pages_are_outside_every_walk(spark):
+    from plantao.sources.feed import scan_records
+    rows = [("a", 1, _page(2, 3)), ("a", None, _page(2)), ("a", 2, _page(1)),
+            (None, 1, _page(2, 2))]
+    pages = pages_frame(spark, rows)
+    cut = {r.run_id: (r.pages_kept, r.records_kept) for r in page_cutoff(pages, page_size=2).collect()}
+    assert cut == {"a": (2, 3)}
+    scanned = scan_records(pages, page_size=2).groupBy("run_id").count().collect()
+    assert {r.run_id: r["count"] for r in scanned} == {"a": 3}
