@@ -12,6 +12,11 @@ therefore one window per key: ``lag`` of the fingerprint decides which
 versions are written, and the last written version is the final row.  No
 loop over extracts is needed and the result does not depend on the order in
 which extracts arrive.
+
+A key's window holds its stored row and at most one record per extract
+that carried it (records are deduplicated per extract and key first), so
+its size is bounded by the number of polls that covered the procedure's
+date, not by the size of the tenant or of the feed.
 """
 
 from __future__ import annotations
