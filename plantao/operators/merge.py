@@ -59,6 +59,20 @@ def _versions(stored: DataFrame, kept: DataFrame) -> DataFrame:
             .withColumn("_written", written))
 
 
+def apply_to_touched(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """``apply_extracts`` where only stored rows of incoming keys enter the window.
+
+    Stored rows of other keys pass through a semi and an anti join against
+    the incoming keys, which adaptive execution broadcasts when they are
+    small, so a daily extract does not shuffle the whole stored table.  The
+    keys and the fold each read ``kept``, so callers pass records that are
+    persisted or written already.
+    """
+    keys = kept.select(*KEY).distinct()
+    untouched = stored.join(keys, KEY, "left_anti").select(*PROCEDURE_TABLE_COLUMNS)
+    return untouched.unionByName(apply_extracts(stored.join(keys, KEY, "left_semi"), kept))
+
+
 def apply_extracts(stored: DataFrame, kept: DataFrame) -> DataFrame:
     """The procedures table after applying every extract of ``kept`` in fetched_at order.
 
