@@ -143,3 +143,35 @@ def test_unnumbered_pages_are_outside_every_walk(spark):
     assert cut == {"a": (2, 3)}
     scanned = scan_records(pages, page_size=2).groupBy("run_id").count().collect()
     assert {r.run_id: r["count"] for r in scanned} == {"a": 3}
+
+
+def test_touched_keys_merge_equals_full_merge(spark):
+    from plantao.operators.merge import apply_extracts, apply_to_touched
+    from plantao.schemas import MAPPED_COLUMNS, PROCEDURES
+    t = dt.datetime(2026, 10, 2, 12, 0)
+
+    def stored_row(cid, ext, h, rid):
+        row = {c: None for c in PROCEDURES.fieldNames()}
+        row.update(id=rid, company_id=cid, external_id=ext, sync_hash=h, created_at=t, updated_at=t)
+        return row
+
+    def kept_row(run, at, cid, ext, h):
+        row = {c: None for c in MAPPED_COLUMNS}
+        row.update(company_id=cid, external_id=ext, sync_hash=h, run_id=run, fetched_at=at)
+        return row
+    # Made-up rows: a repeated stored key, a stored row without a key, a
+    # stored key no extract carries, and keys new, changed and unchanged.
+    stored = spark.createDataFrame(
+        [stored_row("c", "1", "h1", "a"), stored_row("c", "1", "h1", "b"),
+         stored_row(None, None, "hx", "x"), stored_row("c", "2", "h2", "c"),
+         stored_row("c", "3", None, "d")], PROCEDURES)
+    kept_schema = "run_id string, fetched_at timestamp, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in PROCEDURES.fields if f.name in MAPPED_COLUMNS)
+    kept = spark.createDataFrame(
+        [kept_row("r1", t, "c", "1", "h9"), kept_row("r1", t, "c", "3", "h3"),
+         kept_row("r2", t + dt.timedelta(days=1), "c", "1", "h9"),
+         kept_row("r2", t + dt.timedelta(days=1), "c", "4", "h4")], kept_schema)
+    full = apply_extracts(stored, kept)
+    split = apply_to_touched(stored, kept)
+    assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+    assert split.count() == 5
