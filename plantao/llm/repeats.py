@@ -8,13 +8,13 @@ suffix sorting, only sampled suffixes are sorted and the rest follow from
 their neighbours: each ``length``-byte window is represented by the sampled
 position inside it (its smallest hash of GRAM bytes, the same one in equal
 windows).  Consecutive windows with one representative form a run, about one
-per 35 bytes.  Runs are brought together by Spark's external sort:
+per 35 bytes.  Runs are brought together by Spark's external sort: of runs with
+the same whole text, all but the first are repeats.  A run that shares only its
+sampled gram with another text is divided and compared again, first in blocks
+of BLOCK windows and then window by window.  A block is its windows' common
+core and the few bytes to either side, so the last step needs no text.
 
-1. runs with the same whole text: all but the first are repeats;
-2. first runs that share only their sampled gram with another text are
-   induced window by window, and all but the first of equal windows are repeats.
-
-Each batch settles what it can see alone before the shuffle: of one text it
+At each step a batch settles what it can see alone before the shuffle: of one text it
 sends its first run, of one gram two runs.  A passage that stands in every
 document thus reaches a sort task a few times per batch, not per document.
 """
@@ -39,6 +39,7 @@ from plantao.llm.textops import (
 )
 
 GRAM = 32
+BLOCK = 8
 _BYTES = byte_codes(fold_case=False)
 
 
@@ -52,9 +53,9 @@ def _byte_grams(data: np.ndarray) -> np.ndarray:
 
 
 def _runs(data, ends, length):
-    """Runs of windows with one representative: start, number of windows, its hash, hash of the run's text."""
+    """Runs of windows with one representative: start, number of windows, bytes before it, its hash, the text's."""
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     grams = _byte_grams(data)
     picks = sliding_argmin(grams, length - GRAM + 1)
     picks[np.repeat(ends, np.diff(ends, prepend=0))[:len(picks)] - np.arange(len(picks)) < length] = -1
@@ -63,7 +64,7 @@ def _runs(data, ends, length):
     inside = picks[cuts] >= 0
     start, size = cuts[inside], sizes[inside]
     texts = RangeHashes(data, _BYTES).of(start, start + size + length - 1)
-    return start, size, grams[picks[start]], texts
+    return start, size, picks[start] - start, grams[picks[start]], texts
 
 
 def _later(doc, start, text):
@@ -79,10 +80,10 @@ def _later(doc, start, text):
 
 # What is known of a run before the shuffle.
 _COMPARE, _REPEATED, _UNSURE = 0, 1, 2
-_RUN_SCHEMA = "doc_id long, start long, windows long, gram long, text long, state int"
+_ROW = "doc_id long, start long, windows int, gram long, text int, state int"
 
 
-def _rows(doc, start, size, gram, text, state):
+def _rows(doc, start, size, gram, text, state, **more):
     """An Arrow batch of runs; repeats that touch each other become one row.
 
     Runs that need no comparison get keys of their own, so they spread evenly.
@@ -93,17 +94,16 @@ def _rows(doc, start, size, gram, text, state):
     new = np.ones(len(order), dtype=bool)
     new[1:] = (d[1:] != d[:-1]) | (s[1:] > e[:-1])
     at = np.flatnonzero(new)
-    ends = np.maximum.reduceat(e, at) if len(at) else e[:0]
-    rest = state != _REPEATED
-    doc, start = np.concatenate([doc[rest], d[at]]), np.concatenate([start[rest], s[at]])
-    known = np.concatenate([state[rest], np.full(len(at), _REPEATED)])
+    taken = np.concatenate([np.flatnonzero(state != _REPEATED), order[at]])
+    size, known, doc, start = size[taken], state[taken], doc[taken], start[taken]
+    if len(at):
+        size[-len(at):] = np.maximum.reduceat(e, at) - s[at]
     own = mix(mix(doc.astype(np.uint64)) + start.astype(np.uint64))
-    keys = [np.where(known == _COMPARE, np.concatenate([k[rest], k[order][at]]), own) for k in (gram, text)]
     return pa.record_batch({
-        "doc_id": pa.array(doc), "start": pa.array(start),
-        "windows": pa.array(np.concatenate([size[rest], ends - s[at]])),
-        "gram": pa.array(keys[0].view(np.int64)), "text": pa.array(keys[1].view(np.int64)),
-        "state": pa.array(known.astype(np.int32))})
+        "doc_id": pa.array(doc), "start": pa.array(start), "windows": pa.array(size.astype(np.int32)),
+        "gram": pa.array(np.where(known == _COMPARE, gram[taken], own).view(np.int64)),
+        "text": pa.array(text[taken].astype(np.uint32).view(np.int32)), "state": pa.array(known.astype(np.int32)),
+        **{name: pa.array(values[taken]) for name, values in more.items()}})
 
 
 def _crowded(gram, state):
@@ -115,6 +115,13 @@ def _crowded(gram, state):
     return out
 
 
+def _settled(doc, start, gram, text):
+    """What a batch can tell of its runs by itself."""
+    state = np.where(_later(doc, start, mix(gram) + text), _REPEATED, _COMPARE)
+    state[_crowded(gram, state)] = _UNSURE
+    return state
+
+
 def _find_runs(length: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,43 +130,75 @@ def _find_runs(length: int):
             found = []
             for first, last, low, high in text_pieces(bounds, length - 1):
                 ends = np.minimum(bounds[first + 1:last + 1], high) - low
-                start, size, gram, text = _runs(data[low:high], ends, length)
+                start, size, before, gram, text = _runs(data[low:high], ends, length)
                 owner = first + np.searchsorted(ends, start, side="right")
-                found.append((ids[owner], start + low - bounds[owner], size, gram, text))
+                found.append((ids[owner], start + low - bounds[owner], size, before, gram, text))
             if found:
-                doc, start, size, gram, text = map(np.concatenate, zip(*found))
-                state = np.where(_later(doc, start, text), _REPEATED, _COMPARE)
-                state[_crowded(gram, state)] = _UNSURE
-                yield _rows(doc, start, size, gram, text, state)
+                doc, start, size, before, gram, text = map(np.concatenate, zip(*found))
+                yield _rows(doc, start, size, gram, text, _settled(doc, start, gram, text),
+                            before=before.astype(np.int32))
     return rows
 
 
-def _window_rows(length: int):
-    """One row per window of the listed runs."""
+def _side(data, edge, step, count):
+    """Up to BLOCK - 1 bytes beside a core as one number, the nearest lowest; ``count`` of them are needed."""
+    out = np.zeros(len(edge), np.uint64)
+    for i in range(BLOCK - 1):
+        inside = count > i
+        out[inside] |= data[edge[inside] + step * i].astype(np.uint64) << np.uint64(8 * i)
+    return out
+
+
+def _find_blocks(length: int):
+    """Divide the listed runs of each text into blocks, counted from the representative."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             data, bounds = text_bytes(batch.column("text"))
             runs = batch.column("runs")
-            counts = np.diff(runs.offsets.to_numpy())
-            start, size = (runs.flatten().field(i).to_numpy() for i in (0, 1))
-            owner = np.repeat(np.arange(batch.num_rows), counts)
-            windows = np.repeat(start + bounds[owner], size) + _count_up(size)
-            owner = np.repeat(owner, size)
-            order = np.argsort(windows, kind="stable")
-            windows, owner = windows[order], owner[order]
-            halves = np.zeros((2, len(windows)), np.uint64)
-            for _, _, low, high in text_pieces(bounds, length - 1):
-                a, b = np.searchsorted(windows, [low, high - length + 1])
+            start, size, before = (runs.flatten().field(i).to_numpy() for i in range(3))
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(runs.offsets.to_numpy()))
+            nearest, farthest = before - size + 1, before
+            blocks = farthest // BLOCK - nearest // BLOCK + 1
+            which = np.repeat(np.arange(len(size)), blocks)
+            block = (nearest // BLOCK)[which] + _count_up(blocks)
+            low = np.maximum(nearest[which] - block * BLOCK, 0)
+            high = np.minimum(farthest[which] - block * BLOCK, BLOCK - 1)
+            core = bounds[owner[which]] + (start + before)[which] - block * BLOCK
+            order = np.argsort(core, kind="stable")
+            core, low, high, owner = core[order], low[order], high[order], owner[which][order]
+            size = length - BLOCK + 1
+            gram = np.zeros(len(core), np.uint64)
+            for _, _, first, last in text_pieces(bounds, length):
+                a, b = np.searchsorted(core, [first, last - size + 1])
                 if b > a:
-                    at, hashes = windows[a:b] - low, RangeHashes(data[low:high], _BYTES)
-                    halves[:, a:b] = hashes.of(at, at + length // 2), hashes.of(at + length // 2, at + length)
-            doc, start = ids[owner], windows - bounds[owner]
-            later = _later(doc, start, mix(halves[0]) + halves[1])
-            yield _rows(doc, start, np.ones(len(start), np.int64), *halves, np.where(later, _REPEATED, _COMPARE))
+                    at = core[a:b] - first
+                    gram[a:b] = RangeHashes(data[first:last], _BYTES).of(at, at + size)
+            left, right = _side(data, core - 1, -1, high), _side(data, core + size, 1, BLOCK - 1 - low)
+            doc, start = ids[owner], core - high - bounds[owner]
+            text = mix(mix(left + low.astype(np.uint64)) + right)
+            yield _rows(doc, start, high - low + 1, gram, text, _settled(doc, start, gram, text),
+                        core=gram.view(np.int64), left=left.view(np.int64), right=right.view(np.int64),
+                        low=low.astype(np.int32))
     return rows
 
 
+def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The single windows of blocks: a core with some bytes to the left and the rest to the right."""
+    for batch in batches:
+        doc, start, size, core, left, right, low = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        which, step = np.repeat(np.arange(len(size)), size), _count_up(size)
+        on_left = (low + size - 1)[which] - step
+        def nearest(side, count):
+            return side.view(np.uint64)[which] & ((np.uint64(1) << (8 * count).astype(np.uint64)) - np.uint64(1))
+        gram = mix(core.view(np.uint64)[which] + mix(nearest(left, on_left) + np.uint64(1)))
+        text = mix(nearest(right, BLOCK - 1 - on_left) * np.uint64(BLOCK) + on_left.astype(np.uint64))
+        gram = mix(gram + text)
+        doc, start = doc[which], start[which] + step
+        state = np.where(_later(doc, start, gram), _REPEATED, _COMPARE)
+        yield _rows(doc, start, np.ones(len(start), np.int64), gram, text, state)
+
+
 def _count_up(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... up to each size, one after the other."""
     return np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -172,7 +211,7 @@ def _cut(length: int):
             runs = batch.column("runs")
             offsets = runs.offsets.to_numpy()
             flat = runs.flatten()
-            starts, sizes = (flat.field(i).to_numpy() for i in (0, 1))
+            starts, sizes = (flat.field(i).to_numpy().astype(np.int64) for i in (0, 1))
             offsets = offsets - offsets[0]
             removed, spans, kept = [], [], []
             for i in range(batch.num_rows):
@@ -197,17 +236,22 @@ def _cut(length: int):
     return rows
 
 
-def _mark_later(runs: DataFrame, key: str) -> DataFrame:
-    """Settle the runs still to compare: a text that stands earlier is a repeat."""
+def _compared(runs: DataFrame) -> DataFrame:
+    """Settle the runs: repeated, unsure (another text shares the gram), or neither."""
     here = F.struct("doc_id", "start")
-    first = F.min(here).over(Window.partitionBy("gram", "text"))
-    alike = F.count("*").over(Window.partitionBy("gram", "text"))
-    return (runs.repartition(key).withColumn("_first", first).withColumn("_alike", alike)
-            .withColumn("repeated", (F.col("state") == _REPEATED) | (here > F.col("_first"))))
+    same_text = Window.partitionBy("gram", "text")
+    others = F.count("*").over(Window.partitionBy("gram")) > F.col("_alike")
+    return (runs.repartition("gram").withColumn("_first", F.min(here).over(same_text))
+            .withColumn("_alike", F.count("*").over(same_text))
+            .withColumn("repeated", (F.col("state") == _REPEATED) | (here > F.col("_first")))
+            .withColumn("unsure", ~F.col("repeated") & ((F.col("state") == _UNSURE) | others)))
 
 
-def _by_document(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+def _with_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every text with the list of its runs."""
+    listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "before")).alias("runs"))
+    none = F.array().cast("array<struct<start: bigint, windows: int, before: int>>")
+    return texts.join(listed, "doc_id", "left").withColumn("runs", F.coalesce("runs", none))
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -221,14 +265,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     document given twice and do not remove each other.
     """
     texts = docs.select("doc_id", "text")
-    runs = _mark_later(texts.mapInArrow(_find_runs(length), _RUN_SCHEMA), "gram")
-    others = F.count("*").over(Window.partitionBy("gram")) > F.col("_alike")
-    runs = (runs.withColumn("unsure", ~F.col("repeated") & ((F.col("state") == _UNSURE) | others))
-            .filter("repeated or unsure").select("doc_id", "start", "windows", "repeated").checkpoint())
-    unsure = _by_document(runs.filter(~F.col("repeated")))
-    windows = _mark_later(texts.join(unsure, "doc_id").mapInArrow(_window_rows(length), _RUN_SCHEMA), "text")
-    repeated = (runs.filter("repeated").select("doc_id", "start", "windows")
-                .unionByName(windows.filter("repeated").select("doc_id", "start", "windows")))
-    cuts = texts.join(_by_document(repeated), "doc_id", "left").withColumn(
-        "runs", F.coalesce("runs", F.array().cast("array<struct<start: long, windows: long>>")))
-    return cuts.mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    runs = (_compared(texts.mapInArrow(_find_runs(length), f"{_ROW}, before int")).filter("repeated or unsure")
+            .select("doc_id", "start", "windows", "before", "repeated").checkpoint())
+    blocks = _compared(_with_runs(texts, runs.filter("not repeated")).mapInArrow(
+        _find_blocks(length), f"{_ROW}, core long, left long, right long, low int"))
+    windows = _compared(blocks.filter("unsure").select("doc_id", "start", "windows", "core", "left", "right", "low")
+                        .mapInArrow(_find_windows, _ROW))
+    repeated = runs.filter("repeated").drop("repeated")
+    for found in (blocks, windows):
+        repeated = repeated.union(found.filter("repeated").select("doc_id", "start", "windows", F.lit(0)))
+    return _with_runs(texts, repeated).mapInArrow(
+        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
