@@ -16,7 +16,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_DOCS = 20_000
+# Documents of all sources per bucket of the shuffled order.
+BUCKET_DOCS = 2_000
 STEPS = 4
 PARTS = 64
 
@@ -77,20 +78,20 @@ def mix_sources(docs: DataFrame, budget: int | None = None, entropy: float = 0.9
             .withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")))
             .withColumn("_u", u).checkpoint())
     sources = docs.groupBy("_source").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("_docs"))
-    total = sources.agg(F.sum("tokens")).first()[0] or 0
+    total, n_docs = (x or 0 for x in sources.agg(F.sum("tokens"), F.sum("_docs")).first())
     sources = sources.withColumn("share", F.col("tokens") / float(max(total, 1))).checkpoint()
     budget = total if budget is None else budget
     exponent = temperature_exponent(sources, budget, entropy, max_passes) if total else 1.0
     power = F.pow("share", F.lit(exponent))
     norm = sources.agg(F.sum(power)).first()[0] or 1.0
-    sources = sources.select("_source", (power / norm * budget).alias("_target"), "tokens",
-                             F.ceil(F.col("_docs") / BUCKET_DOCS).alias("_buckets"))
+    sources = sources.select("_source", (power / norm * budget).alias("_target"), "tokens")
 
     # Running tokens of a source in shuffled order: within buckets, after the sums of earlier buckets.
-    docs = docs.join(sources, "_source").withColumn("_bucket", F.floor(F.col("_u") * F.col("_buckets")))
+    docs = docs.withColumn("_bucket", F.floor(F.col("_u") * math.ceil(n_docs / BUCKET_DOCS)))
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (docs.groupBy("_source", "_bucket").agg(F.sum("n_tokens").alias("_sum"))
-               .select("_source", "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+               .withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+               .join(sources, "_source").drop("_sum"))
     inside = Window.partitionBy("_source", "_bucket").orderBy("_u", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     docs = docs.join(buckets, ["_source", "_bucket"]).withColumn(
         "_end", F.col("_before") + F.sum("n_tokens").over(inside))

@@ -1,9 +1,10 @@
 """Judge text quality by weighing rules that vote, not by demanding that all pass.
 
-Each rule votes good or bad on what it measures, or abstains.  Expectation
+Most rules look for one fault and vote bad where they find it; one votes good
+on text that looks like plain prose.  Otherwise they abstain.  Expectation
 maximisation over the votes of all documents estimates how often each rule is
-right and how common good text is; a document's posterior probability of
-being good text then decides.
+right; the posterior probability of good text, given a document's votes, then
+decides.
 """
 
 from __future__ import annotations
@@ -98,46 +99,44 @@ def text_measures(docs: DataFrame) -> DataFrame:
         rows, f"doc_id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
 
 
-# Each rule: what it measures, votes good up to the first limit and bad from the second.
+# Each rule votes bad (b) or good (g) where its condition holds.
 RULES = {
-    "short": ("50 / greatest(n_words, 1)", 0.8, 1.01),
-    "long_words": ("word_chars / greatest(n_words, 1)", 9.0, 14.0),
-    "symbols": ("n_symbols / greatest(n_words, 1)", 0.1, 0.3),
-    "shouting": ("n_shouts / greatest(n_words, 1)", 0.1, 0.3),
-    "capitals": ("n_capitals / greatest(n_capitals + n_small, 1)", 0.2, 0.4),
-    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.1, 0.3),
-    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.2, 0.4),
+    "long_words": ("b", "word_chars > 14 * n_words"),
+    "symbols": ("b", "n_symbols > 0.2 * n_words"),
+    "shouting": ("b", "n_shouts > 0.3 * n_words"),
+    "capitals": ("b", "n_capitals > 0.6 * (n_capitals + n_small)"),
+    "repeated_lines": ("b", "n_dup_lines > 0.6 * n_lines"),
+    "repeated_words": ("b", "n_repeat_words > 0.4 * n_words"),
+    "plain_prose": ("g", "word_chars <= 9 * n_words and n_symbols <= 0.05 * n_words and n_shouts <= 0.1 * n_words "
+                         "and n_capitals <= 0.2 * (n_capitals + n_small) and n_repeat_words <= 0.2 * n_words"),
 }
 
 
 def rule_votes(rules: dict = RULES) -> Column:
     """The votes of all rules as text, one of g (good), b (bad) and - (abstains) per rule."""
-    return F.concat(*[F.when(F.expr(value) <= good, "g").when(F.expr(value) >= bad, "b").otherwise("-")
-                      for value, good, bad in rules.values()])
+    return F.concat(*[F.when(F.expr(test), vote).otherwise("-") for vote, test in rules.values()])
 
 
 def estimate_posteriors(patterns: pd.DataFrame, rounds: int = 50) -> pd.DataFrame:
     """Probability of good text for each pattern of votes, by expectation maximisation.
 
-    ``patterns`` has votes and count.  The start trusts text without a bad vote;
-    each round re-estimates how common good text is and how often each rule
-    votes what on good and on bad text, then the posteriors.
+    ``patterns`` has votes and count.  Each round re-estimates how often each
+    rule agrees with the posteriors, then the posteriors.  Good and bad start
+    even and stay so: else a fault that one rule finds would be outvoted by
+    how common good text is.
     """
     if patterns.empty:
         return patterns.assign(quality=[])
     votes = np.array([list(v) for v in patterns["votes"]])
-    cast = np.stack([votes == v for v in "gb-"], axis=2).astype(float)
-    weight = patterns["count"].to_numpy(dtype=float)
-    good = np.where(cast[:, :, 1].any(axis=1), 0.05, 0.95)
+    sign = (votes == "g").astype(float) - (votes == "b")
+    weight = patterns["count"].to_numpy(dtype=float)[:, None]
+    right = np.full(sign.shape[1], 0.8)
     for _ in range(rounds):
-        odds = np.zeros(len(good))
-        for share, sign in ((good, 1), (1 - good, -1)):
-            mass = weight * share
-            rates = np.einsum("p,prv->rv", mass, cast) + 1
-            rates /= rates.sum(axis=1, keepdims=True)
-            odds += sign * (np.log((mass.sum() + 1) / (weight.sum() + 2)) + (cast * np.log(rates)).sum((1, 2)))
-        good = 1 / (1 + np.exp(-np.clip(odds, -60, 60)))
-    return patterns.assign(quality=good)
+        good = 1 / (1 + np.exp(-sign @ np.log(right / (1 - right))))[:, None]
+        agrees = np.where(sign > 0, good, 1 - good) * (sign != 0)
+        right = ((weight * agrees).sum(0) + 4) / ((weight * (sign != 0)).sum(0) + 5)
+        right = np.clip(right, 0.55, 0.999)
+    return patterns.assign(quality=good[:, 0])
 
 
 def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -146,7 +145,7 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     A document is kept if its quality reaches ``threshold`` and it passes two
     plain limits: at least 50 words, and at most half of them repeated
     (``base_failed`` otherwise).  Only doc_id and text are read.  The
-    estimation reads counts per pattern of votes, at most three to the number
+    estimation reads counts per pattern of votes, at most two to the number
     of rules, gathered over all documents.
     """
     measured = text_measures(docs).withColumn("votes", rule_votes()).checkpoint()

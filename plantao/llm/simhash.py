@@ -1,12 +1,14 @@
 """Near duplicates by SimHash fingerprints and vantage-point partitioning.
 
-Distinct fingerprints are dealt to shards by a vantage-point tree.  Each level
-has one vantage point, a fingerprint of the corpus, and splits at the median
-Hamming distance to it.  By the triangle inequality two fingerprints within
-``max_bits`` of each other can only be parted if the inner one lies within
-``max_bits`` of the boundary; such fingerprints go to the outer side as well,
-so every close pair meets in some shard.  Inside a shard the distance to
-another vantage point prunes most comparisons.
+Distinct fingerprints are dealt to shards by vantage-point trees.  Each level of
+a tree has one vantage point, a fingerprint of the corpus, and splits at the
+median Hamming distance to it.  Close pairs that a boundary parts would have to
+be looked for on both sides, and copies for that multiply with depth.  So the
+64 bits are cut into ``max_bits`` + 1 parts with one tree each, which measures
+distance on its part alone: a pair within ``max_bits`` agrees wholly on some
+part, is equally far from every vantage point there, and is never parted.
+Inside a shard the triangle inequality on the full distance to a vantage point
+prunes most comparisons.
 
 A shard reports one link per fingerprint to its local group, never all pairs.
 Near copies of one text can crowd a shard that no vantage point splits.  Those
@@ -29,8 +31,9 @@ from pyspark.sql import functions as F
 from plantao.llm.components import connected_components
 from plantao.llm.textops import text_bytes
 
-SHARD_ROWS = 512
-CROWDED_ROWS = 2048
+SHARD_ROWS = 2048
+CROWDED_ROWS = 16384
+COMPARED_AT_ONCE = 1 << 21
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -64,43 +67,59 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, fingerprint long")
 
 
-def _dealt(points: list[int], medians: list[int], max_bits: int):
-    """Deal fingerprints to the leaves of the tree, those near a boundary to both sides."""
+def _bit_parts(n: int) -> list[int]:
+    """Masks of n disjoint parts of the 64 bits, interleaved."""
+    return [sum(1 << bit for bit in range(part, 64, n)) for part in range(n)]
+
+
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _dealt(points: list[int], masks: list[int], medians: list[list[int]]):
+    """Deal every fingerprint to one shard of each tree."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("fingerprint").to_numpy().view(np.uint64)
-            which, shard = np.arange(len(values)), np.zeros(len(values), np.int64)
-            for point, median in zip(points, medians):
-                away = np.bitwise_count(values[which] ^ np.uint64(point % (1 << 64))).astype(np.int64)
-                shard = 2 * shard + (away > median)
-                both = (away <= median) & (away > median - max_bits)
-                which, shard = np.concatenate([which, which[both]]), np.concatenate([shard, shard[both] + 1])
-            yield pa.record_batch({"shard": pa.array(shard), "fingerprint": pa.array(values[which].view(np.int64))})
+            for tree, mask in enumerate(masks):
+                shard = np.full(len(values), tree, np.int64)
+                for point, median in zip(points, medians[tree]):
+                    away = np.bitwise_count((values ^ np.uint64(point % (1 << 64))) & np.uint64(mask))
+                    shard = 2 * shard + (away > median)
+                yield pa.record_batch({"tree": pa.array(np.full(len(values), tree, np.int32)),
+                                       "shard": pa.array(shard), "fingerprint": batch.column("fingerprint")})
     return rows
 
 
+def _join_groups(group: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the groups of linked members; a group is named by its smallest member."""
+    while True:
+        a, b = group[left], group[right]
+        apart = a != b
+        if not apart.any():
+            return group
+        left, right = left[apart], right[apart]
+        np.minimum.at(group, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while not np.array_equal(group, group[group]):
+            group = group[group]
+
+
 def _shard_links(max_bits: int):
     """Link every fingerprint of a shard to the smallest one of its local group."""
     def links(frame: pd.DataFrame) -> pd.DataFrame:
-        values = np.unique(frame["fingerprint"].to_numpy()).view(np.uint64)
+        values = np.sort(frame["fingerprint"].to_numpy()).view(np.uint64)
         away = np.bitwise_count(values ^ values[0]).astype(np.int64)
         order = np.argsort(away, kind="stable")
         edges = np.searchsorted(away[order], np.arange(66 + max_bits))
-        left, right = [], []
-        for d in np.unique(away):
-            rows, near = order[edges[d]:edges[d + 1]], order[edges[d]:edges[min(d + max_bits + 1, len(edges) - 1)]]
-            i, j = np.nonzero(np.bitwise_count(values[rows][:, None] ^ values[near][None, :]) <= max_bits)
-            left.append(rows[i])
-            right.append(near[j])
-        left, right = np.concatenate(left), np.concatenate(right)
         group = np.arange(len(values))
-        while True:
-            before = group.copy()
-            np.minimum.at(group, left, before[right])
-            np.minimum.at(group, right, before[left])
-            group = group[group]
-            if np.array_equal(group, before):
-                break
+        for d in np.unique(away):
+            near = order[edges[d]:edges[d + max_bits + 1]]
+            rows = order[edges[d]:edges[d + 1]]
+            step = max(1, COMPARED_AT_ONCE // len(near))
+            for at in range(0, len(rows), step):
+                part = rows[at:at + step]
+                i, j = np.nonzero(np.bitwise_count(values[part][:, None] ^ values[near][None, :]) <= max_bits)
+                group = _join_groups(group, part[i], near[j])
         linked = group != np.arange(len(values))
         return pd.DataFrame({"a": values[linked].view(np.int64), "b": values[group[linked]].view(np.int64)})
     return links
@@ -117,17 +136,20 @@ def close_links(values: DataFrame, max_bits: int = 2) -> DataFrame:
     count = values.count()
     depth = max(0, math.ceil(math.log(max(1, count) / SHARD_ROWS) / math.log(1 / 0.6)))
     points = [r.fingerprint for r in values.orderBy(F.xxhash64("fingerprint")).limit(depth).collect()]
-    away = [F.percentile_approx(F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(p))), 0.5).alias(f"_{i}")
-            for i, p in enumerate(points)]
-    medians = list(values.agg(*away).first()) if points else []
-    shards = values.mapInArrow(_dealt(points, medians, max_bits), "shard long, fingerprint long")
-    crowded = shards.groupBy("shard").count().filter(F.col("count") > CROWDED_ROWS).select("shard").checkpoint()
-    links = (shards.join(crowded, "shard", "left_anti").groupBy("shard")
+    masks = _bit_parts(max_bits + 1)
+    away = [F.percentile_approx(F.bit_count((F.col("fingerprint").bitwiseXOR(F.lit(p))).bitwiseAND(F.lit(_signed(m)))),
+                                0.5).alias(f"_{t}_{i}") for t, m in enumerate(masks) for i, p in enumerate(points)]
+    medians = list(values.agg(*away).first()) if points and count else []
+    medians = [medians[t * len(points):(t + 1) * len(points)] for t in range(len(masks))]
+    shards = values.mapInArrow(_dealt(points, masks, medians), "tree int, shard long, fingerprint long")
+    key = ["tree", "shard"]
+    crowded = shards.groupBy(key).count().filter(F.col("count") > CROWDED_ROWS).select(key).checkpoint()
+    links = (shards.join(crowded, key, "left_anti").groupBy(key)
              .applyInPandas(_shard_links(max_bits), "a long, b long"))
     if crowded.isEmpty():
         return links
-    dense = shards.join(crowded, "shard", "left_semi").select("fingerprint").distinct()
-    flipped = [F.col("fingerprint").bitwiseXOR(F.lit(1 << i if i < 63 else -(1 << 63))) for i in range(64)]
+    dense = shards.join(crowded, key, "left_semi").select("fingerprint").distinct()
+    flipped = [F.col("fingerprint").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)]
     if max_bits == 2:
         keys = F.array(F.col("fingerprint"), *flipped)
         near = dense.select("fingerprint", F.explode(keys).alias("_value"), F.lit(0).alias("_bit"))
