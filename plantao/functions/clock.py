@@ -44,3 +44,18 @@ def status(first_kind: Column, first_text: Column) -> Column:
 
 def overtime_part(seconds: Column) -> Column:
     return F.coalesce(F.greatest(F.lit(0), F.floor(seconds / 60)), F.lit(0))
+
+
+# The tenants' clocks are three hours behind UTC all year.
+LOCAL_OFFSET_SECONDS = -3 * 3600
+
+
+def local_date(instant: Column) -> Column:
+    """Local calendar date of an instant, whatever the session's time zone."""
+    days = F.floor((F.unix_seconds(instant) + LOCAL_OFFSET_SECONDS) / 86400)
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def local_hour(instant: Column) -> Column:
+    """Local hour (0 to 23) of an instant, whatever the session's time zone."""
+    return F.pmod(F.floor((F.unix_seconds(instant) + LOCAL_OFFSET_SECONDS) / 3600), F.lit(24)).cast("int")

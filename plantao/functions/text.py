@@ -22,12 +22,14 @@ def strip(col: Column) -> Column:
 
 @pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+    # Each different name once: a batch repeats the same few technicians.
+    seen = {v: unicodedata.normalize("NFC", v) for v in s.dropna().unique()}
+    return s.map(seen)
 
 
 def nfc(col: Column) -> Column:
-    """Unicode NFC form.  Pure ASCII text is already NFC and skips Python."""
-    return F.when(col.rlike(r"^[\x00-\x7f]*$"), col).otherwise(_nfc(col))
+    """Unicode NFC form; Python normalises each Arrow batch."""
+    return _nfc(col)
 
 
 def name_key(col: Column) -> Column:
@@ -58,7 +60,7 @@ def json_string(col: Column) -> Column:
     units = F.regexp_extract_all(F.hex(F.encode(col, "UTF-16BE")), F.lit("(.{4})"), 1)
     escaped = F.array_join(
         F.transform(units, lambda u: _escape_unit(u)), "")
-    body = F.when(col.rlike(r'^[ !#-\[\]-~]*$'), col).otherwise(escaped)
+    body = F.when(col.rlike(r'\A[ !#-\[\]-~]*\z'), col).otherwise(escaped)
     return F.concat(F.lit('"'), body, F.lit('"'))
 
 

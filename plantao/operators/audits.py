@@ -18,20 +18,18 @@ def late_landings(runs: DataFrame) -> DataFrame:
     """Extracts that landed after a newer extract of the same slug.
 
     A newer extract s counts for r when fetched(s) > fetched(r) and
-    landed(s) < landed(r).  Since an extract lands after it is fetched, s
-    must be fetched inside r's landing interval, so the pairs are found by a
-    band join on day buckets of that interval, never all pairs of a tenant.
+    landed(s) < landed(r).  Then the spans between fetching and landing of the
+    two overlap, whichever came first in either, so pairs are sought among
+    extracts that share a day of their spans and counted on the first such day.
     """
-    r = runs.select("run_id", "slug", "fetched_at", "landed_at",
-                    F.unix_timestamp("fetched_at").alias("_f"),
-                    F.unix_timestamp("landed_at").alias("_l"))
-    probe = r.withColumn("_day", F.explode(F.sequence(F.floor(F.col("_f") / _DAY),
-                                                      F.floor(F.col("_l") / _DAY))))
-    other = r.select("slug", F.col("run_id").alias("_s_run"),
-                     F.col("fetched_at").alias("_s_f"), F.col("landed_at").alias("_s_l"),
-                     F.floor(F.col("_f") / _DAY).alias("_day"))
-    pairs = (probe.join(other, ["slug", "_day"])
-             .filter((F.col("_s_f") > F.col("fetched_at")) & (F.col("_s_l") < F.col("landed_at"))))
+    r = runs.select("run_id", "slug", "fetched_at", "landed_at")
+    first, last = (F.floor(F.unix_timestamp(f("fetched_at", "landed_at")) / _DAY) for f in (F.least, F.greatest))
+    spans = r.withColumn("_first", first).withColumn("_day", F.explode(F.sequence(first, last)))
+    other = spans.select("slug", "_day", F.col("_first").alias("_s_first"),
+                         F.col("fetched_at").alias("_s_f"), F.col("landed_at").alias("_s_l"))
+    pairs = (spans.join(other, ["slug", "_day"])
+             .filter((F.col("_s_f") > F.col("fetched_at")) & (F.col("_s_l") < F.col("landed_at"))
+                     & (F.col("_day") == F.greatest("_first", "_s_first"))))
     counted = pairs.groupBy("run_id").agg(F.count("*").alias("newer_before"))
     return (r.join(counted, "run_id")
             .select("run_id", "slug", "fetched_at", "landed_at",

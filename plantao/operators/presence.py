@@ -45,11 +45,10 @@ def presence_facts(resolved: DataFrame, *extra: str) -> DataFrame:
         F.lit(SOURCE).alias("fonte"), F.lit(None).cast("string").alias("registered_by"))
 
 
-def presence_classify(facts: DataFrame, known: DataFrame, stored: DataFrame) -> DataFrame:
+def presence_classify(facts: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file and (company_id, nome, date, shift): inserted or updated, and copies."""
     keys = stored.select(*FACT_KEY).distinct().withColumn("_stored", F.lit(True))
-    f = facts.join(known.select("file", "row_no", "nome", "known"), ["file", "row_no"])
-    grouped = (f.join(keys, FACT_KEY, "left")
+    grouped = (facts.join(keys, FACT_KEY, "left")
                .groupBy("file", "company_id", "nome", "date", "shift")
                .agg(F.max(F.col("known") & F.coalesce(F.col("_stored"), F.lit(False))).alias("_upd"),
                     F.count("*").cast("int").alias("copies")))

@@ -82,10 +82,6 @@ def classify_records(records: DataFrame, companies: DataFrame | None) -> DataFra
     return r.withColumn("reason", reason)
 
 
-def without_members(df: DataFrame) -> DataFrame:
-    return drop_members(df)
-
-
 def rejects(classified: DataFrame) -> DataFrame:
     """Quarantined records with their reason."""
     return (classified.filter(F.col("reason").isNotNull())

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantao.operators.joins import lookup_join
-
 
 def slug_matches(companies: DataFrame) -> DataFrame:
     """slug, matches (companies with exactly that slug) and company_id when unique."""
@@ -19,7 +17,7 @@ def slug_matches(companies: DataFrame) -> DataFrame:
 def tenant_lookup(slugs: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per distinct slug: matches and the company id when exactly one matches."""
     distinct = slugs.select("slug").distinct()
-    return (lookup_join(distinct, slug_matches(companies), "slug")
+    return (distinct.join(slug_matches(companies), "slug", "left")
             .select("slug", F.coalesce("matches", F.lit(0)).cast("int").alias("matches"),
                     "company_id"))
 
@@ -27,4 +25,4 @@ def tenant_lookup(slugs: DataFrame, companies: DataFrame) -> DataFrame:
 def stamp_tenant(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add company_id (NULL unless the row's slug resolves to exactly one company)."""
     resolved = slug_matches(companies).filter("matches = 1").select("slug", "company_id")
-    return lookup_join(rows, resolved, "slug")
+    return rows.join(resolved, "slug", "left")

@@ -188,11 +188,3 @@ def derive(days: DataFrame) -> DataFrame:
             .withColumn("horas_trabalhadas_min", worked)
             .withColumn("extra_min", F.nullif(extra, F.lit(0)).cast("int"))
             .withColumn("shift", F.when(night, F.lit("noite")).otherwise(F.lit("dia"))))
-
-
-def parsed_days(grid: DataFrame, companies: DataFrame) -> DataFrame:
-    """Day rows of kept blocks with their block's fields, derived values and tenant."""
-    marked = mark_blocks(grid)
-    kept = department_filter(header_fields(marked))
-    days = day_rows(marked, kept).join(kept.drop("slug"), BLOCK)
-    return stamp_tenant(derive(days), companies)

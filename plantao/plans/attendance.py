@@ -71,7 +71,7 @@ class Timesheets:
         return pr.technician_upsert(self.technicians, self.parsed)
 
     def labelled(self) -> DataFrame:
-        return pr.presence_classify(self.facts, self.resolved, self.presence)
+        return pr.presence_classify(pr.presence_facts(self.resolved, "nome", "known"), self.presence)
 
     def merged(self) -> DataFrame:
         return pr.presence_upsert(self.presence, self.facts)
@@ -139,11 +139,6 @@ def presence_shift(spark: SparkSession, root: str) -> DataFrame:
     return _derived(spark, root, "shift")
 
 
-def technician_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The technician dimension after adding unseen names."""
-    return Timesheets(spark, root).dimension()
-
-
 def technician_resolve(spark: SparkSession, root: str) -> DataFrame:
     """Each resolved parsed day with its technician id."""
     return Timesheets(spark, root).resolved.select(

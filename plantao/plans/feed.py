@@ -23,6 +23,7 @@ class Feed:
     def __init__(self, spark: SparkSession, root: str, pages: DataFrame | None = None,
                  stored: DataFrame | None = None):
         self.spark = spark
+        self.root = root
         self.tables = Tables(spark, root)
         self._pages = pages
         self._stored = stored
@@ -70,15 +71,17 @@ class Feed:
     def latest_runs(self) -> DataFrame:
         return ops.latest_extracts(self.runs)
 
-    def kept_of(self, runs: DataFrame) -> DataFrame:
-        return self.kept.join(runs.select("run_id"), "run_id", "left_semi")
+    def only(self, runs: DataFrame) -> Feed:
+        """The same feed with the pages of some extracts only, chosen before any page is parsed."""
+        pages = self.pages.join(runs.select("run_id").distinct(), "run_id", "left_semi")
+        return Feed(self.spark, self.root, pages=pages, stored=self.stored)
 
     def labelled(self) -> DataFrame:
         return ops.change_detection(self.kept, self.stored)
 
     def upserted(self) -> DataFrame:
         """Stored table after each tenant's latest extract."""
-        return apply_extracts(self.stored, self.kept_of(self.latest_runs))
+        return apply_extracts(self.stored, self.only(self.latest_runs).kept)
 
     def backfilled(self) -> DataFrame:
         """Stored table after every extract, in fetched_at order."""

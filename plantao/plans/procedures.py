@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantao.functions import feed_fields as ff
+from plantao.functions.clock import local_date
 from plantao.functions.variant import extract, field, is_array, is_object
 from plantao.operators import procedures as ops
 from plantao.operators.audits import late_landings as _late_landings
@@ -14,9 +15,6 @@ from plantao.plans.feed import Feed
 from plantao.sources import feed as feed_source
 from plantao.sources.tables import Tables
 
-# Local time of the tenants: UTC-3.
-LOCAL_OFFSET = "-03:00"
-
 POSITION = ops.POSITION
 
 
@@ -68,17 +66,10 @@ def procedure_stats(spark: SparkSession, root: str) -> DataFrame:
     return ops.procedure_stats(f.pages, f.classified, f.labelled())
 
 
-def raw_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Archive rows of every fetched record: tenant, run id and an unprocessed flag."""
-    from plantao.operators.archive import archive_rows
-    f = Feed(spark, root)
-    return archive_rows(f.records, f.companies)
-
-
 def sync_window(spark: SparkSession, root: str) -> DataFrame:
     """Whether each accepted record's date falls in its extract's requested window."""
     c = Feed(spark, root).classified.filter(F.col("reason").isNull())
-    as_of = F.to_date(F.from_utc_timestamp("fetched_at", LOCAL_OFFSET))
+    as_of = local_date(F.col("fetched_at"))
     return (c.withColumn("as_of", as_of)
             .select(*POSITION, "as_of", "procedure_date",
                     F.col("procedure_date").between(F.trunc("as_of", "month"),
@@ -214,8 +205,7 @@ def stale_open_procedures(spark: SparkSession, root: str) -> DataFrame:
         F.col("fetched_at").desc(), F.col("run_id").desc())
     last = f.kept.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
     tenant_now = (f.runs.filter(F.col("company_id").isNotNull()).groupBy("company_id")
-                  .agg(F.to_date(F.from_utc_timestamp(F.max("fetched_at"), LOCAL_OFFSET))
-                       .alias("_today")))
+                  .agg(local_date(F.max("fetched_at")).alias("_today")))
     return (last.join(tenant_now, "company_id")
             .filter(~ops.is_closed(F.col("status")) | F.col("status").isNull())
             .filter(F.col("procedure_date") < F.date_sub("_today", 2))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -50,3 +51,9 @@ def work_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(work_dir(spark), "plantao", *parts)
+
+
+def state_dir(spark: SparkSession, name: str, root: str) -> str:
+    """Where a job keeps its tables, archives and logs for one input folder."""
+    folder = root.rstrip("/")
+    return job_dir(spark, name, f"{os.path.basename(folder)}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}")

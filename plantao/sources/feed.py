@@ -76,7 +76,7 @@ def mark_pages(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     before_here = by_run.rowsBetween(Window.unboundedPreceding, -1)
     whole_run = Window.partitionBy("run_id")
 
-    p = (facts
+    p = (facts.filter("page_no >= 1")
          .withColumn("_copy", F.coalesce(F.lag("page_no").over(by_run) == F.col("page_no"),
                                          F.lit(False)))
          .filter(~F.col("_copy")).drop("_copy")
@@ -125,8 +125,3 @@ def scan_records(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
             .select("run_id", "slug", "page_no", "fetched_at",
                     F.posexplode(_page_data(F.col("v"))).alias("pos", "rec"))
             .withColumn("record", F.to_json("rec")))
-
-
-def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed page rows (Parquet) with the fixed page schema."""
-    return spark.read.schema(FEED_PAGES).parquet(path)
