@@ -18,6 +18,7 @@ from plantao.operators.components import connected_components
 from plantao.operators.tenant import stamp_tenant
 from plantao.plans.attendance import Timesheets
 from plantao.plans.feed import Feed
+from plantao.session import work_dir
 from plantao.sources.tables import Tables
 
 SLOTS = [f"technician{i}" for i in range(1, 9)]
@@ -124,6 +125,44 @@ def procedure_duration(spark: SparkSession, root: str) -> DataFrame:
     return _durations(spark, root).select(*ops.KEY, "start_time", "end_time", "duration_min")
 
 
+def double_bookings(sessions: DataFrame) -> DataFrame:
+    """Pairs of sessions in different hospitals that name one technician at the same time.
+
+    ``sessions`` has the procedure's columns and duration_min.  Sessions meet on the
+    days they touch, so only a technician's sessions of one day are compared, and
+    a pair counts on the day its overlap starts.
+    """
+    sessions = sessions.withColumn("_hospital", name_key(F.col("hospital_name"))).filter(
+        (F.col("_hospital") != "") & (F.col("duration_min") > 0))
+    begin = F.unix_date("procedure_date") * 1440 + _clock_text_minutes("start_time")
+    named = (_slots(sessions.withColumn("_begin", begin))
+             .select(*ops.KEY, "name_key", "hospital_name", "_hospital", "_begin",
+                     (F.col("_begin") + F.col("duration_min")).alias("_end")).distinct())
+    days = F.sequence(F.floor(F.col("_begin") / 1440), F.floor((F.col("_end") - 1) / 1440))
+    named = named.withColumn("_day", F.explode(days)).checkpoint()
+    a, b = named.alias("a"), named.alias("b")
+    start = F.greatest("a._begin", "b._begin")
+    shared = F.least("a._end", "b._end") - start
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("company_id", "name_key", "_day")]
+    pairs = a.join(b, [*same, F.col("a.external_id") < F.col("b.external_id"),
+                       F.col("a._hospital") != F.col("b._hospital"), shared > 0,
+                       F.floor(start / 1440) == F.col("a._day")])
+    midnight = F.date_from_unix_date(F.col("a._day").cast("int")).cast("timestamp_ntz")
+    return pairs.select(
+        "a.company_id", "a.name_key", F.col("a.external_id").alias("external_id_a"),
+        F.col("b.external_id").alias("external_id_b"), F.col("a.hospital_name").alias("hospital_a"),
+        F.col("b.hospital_name").alias("hospital_b"),
+        (midnight + F.make_dt_interval(mins=(start % 1440).cast("int"))).alias("overlap_start"),
+        shared.cast("int").alias("overlap_min"))
+
+
+def technician_double_booking(spark: SparkSession, root: str) -> DataFrame:
+    """Technicians named on realised procedures that ran at the same time in different hospitals."""
+    work_dir(spark)
+    return double_bookings(_durations(spark, root).filter(
+        (_norm_status() == "realizado") & F.col("procedure_date").isNotNull()))
+
+
 def start_delay(spark: SparkSession, root: str) -> DataFrame:
     s = synced(spark, root)
     delay = _clock_text_minutes("start_time") - _clock_text_minutes("estimated_start")
