@@ -104,6 +104,17 @@ def apply_extracts(stored: DataFrame, kept: DataFrame) -> DataFrame:
     ).select(*PROCEDURE_TABLE_COLUMNS)
 
 
+def label_versions(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """Label each incoming record by what it changes in the table that the extract before it left.
+
+    Returns run_id, the key and ``label``: inserted, updated or unchanged.
+    """
+    first = F.row_number().over(Window.partitionBy(*KEY).orderBy("_seq", "_at", "_run")) == 1
+    label = F.when(first, "inserted").when(F.col("_written"), "updated").otherwise("unchanged")
+    return (_versions(stored, kept).withColumn("label", label).filter("_seq = 1")
+            .select(F.col("_run").alias("run_id"), *KEY, "label"))
+
+
 # Mapped columns whose raw fields make up the fingerprint.
 WATCHED_COLUMNS = [
     "bed", "end_time", "localization", "status", "start_time",

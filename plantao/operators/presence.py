@@ -57,6 +57,21 @@ def presence_classify(facts: DataFrame, stored: DataFrame) -> DataFrame:
                           .alias("label"), "copies")
 
 
+def label_in_order(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per file and fact key: inserted if neither ``stored`` nor an earlier file has it, else updated; and copies."""
+    keys = stored.select(*FACT_KEY).distinct().withColumn("_stored", F.lit(True))
+    earlier = F.lag("file").over(Window.partitionBy(*FACT_KEY).orderBy("file"))
+    return (facts.groupBy("file", *FACT_KEY).agg(F.count("*").cast("int").alias("copies"))
+            .withColumn("_earlier", earlier).join(keys, FACT_KEY, "left")
+            .select("file", *FACT_KEY, F.when(F.coalesce("_stored", F.col("_earlier").isNotNull()), "updated")
+                    .otherwise("inserted").alias("label"), "copies"))
+
+
+def unresolved_days(days: DataFrame) -> DataFrame:
+    """Parsed days to set aside because their tenant does not resolve."""
+    return days.filter(F.col("company_id").isNull()).select("file", "row_no", "slug", F.lit("tenant").alias("reason"))
+
+
 def presence_upsert(stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Stored presence with every incoming fact written over its key.
 
