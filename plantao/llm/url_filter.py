@@ -1,12 +1,14 @@
 """Filter urls by rules and by templates learned from what the rules decide.
 
 Rules name a domain and a path start and allow or block everything below.
-For urls that no rule fits, each host's paths form a tree of templates: a
-segment that varies is generalised to a wildcard, and a branch whose share of
-blocked urls does not differ from its parent's is merged into it.  A template
-is rejected when the share of blocked urls among those the rules judged,
-smoothed towards the share on the whole host, is high.  A template in which the
-rules judged nothing is not rejected.
+For urls that no rule fits, each host's paths form a tree of templates over all
+their segments.  Numbers, and segments of a node with too many different ones,
+are generalised to a wildcard, except those that a rule names.  A branch whose
+share of blocked urls does not differ from its parent's, or in which the rules
+judged nothing, is merged into its parent.  A template is rejected when its share
+of blocked urls is high.  Urls that no rule judged count as not blocked in that
+share, and it is smoothed towards the host's, and the host's towards that of all
+urls, so a few blocked urls do not decide for a host.
 """
 
 from __future__ import annotations
@@ -15,8 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Levels of the template tree; deeper segments count as one wildcard.
-LEVELS = 3
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -37,25 +37,42 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return out
 
 
-def _segments(path: Column) -> Column:
-    """The first levels of a path, with numbers as one wildcard."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, LEVELS)
-    return F.transform(parts, lambda s: F.regexp_replace(s, "[0-9]+", "#"))
+def _n_named(host: Column, parts: Column, rules: dict[str, str]) -> Column:
+    """How many of a path's first segments a rule for the host names."""
+    named = [F.lit(0), F.lit(0)]
+    for domain, _, start in (rule.partition("/") for rule in rules):
+        *whole, last = start.split("/")
+        same = [F.get(parts, F.lit(i)) == name for i, name in enumerate(whole)]
+        same += [F.get(parts, F.lit(len(whole))).startswith(last)] if last else []
+        n = F.lit(0)
+        for test in reversed(same):
+            n = F.when(test, n + 1).otherwise(0)
+        if same:
+            named.append(F.when((host == domain) | host.endswith("." + domain), n).otherwise(0))
+    return F.greatest(*named)
 
 
 def _generalised(templates: DataFrame, max_branches: int) -> DataFrame:
-    """Turn the segments below a node into wildcards where the node has too many different ones."""
-    for level in range(1, LEVELS + 1):
-        parent = F.concat_ws("/", F.slice("template", 1, level - 1))
-        spread = (templates.filter(F.size("template") >= level).groupBy("host", parent.alias("_parent"))
-                  .agg(F.approx_count_distinct(F.element_at("template", level)).alias("_branches")))
-        templates = (templates.withColumn("_parent", parent).join(spread, ["host", "_parent"], "left")
-                     .withColumn("template", F.when(
-                         (F.size("template") >= level) & (F.col("_branches") > max_branches),
-                         F.transform("template", lambda s, i: F.when(i == level - 1, F.lit("*")).otherwise(s)))
-                         .otherwise(F.col("template")))
-                     .drop("_parent", "_branches"))
-    return templates
+    """Turn the segments below a node into wildcards where the node has too many different ones.
+
+    Goes down level by level for as long as a node has more than ``max_branches`` paths.
+    """
+    level = 1
+    while True:
+        node = F.concat_ws("/", F.slice("template", 1, level - 1)).alias("_node")
+        varies = F.col("_named") < level
+        wide = (templates.filter(F.size("template") >= level).select("host", "template", "_named").distinct()
+                .groupBy("host", node).agg(F.count("*").alias("_paths"), F.count_distinct(
+                    F.when(varies, F.get("template", F.lit(level - 1)))).alias("_branches"))
+                .filter(F.col("_paths") > max_branches).drop("_paths").checkpoint())
+        if wide.isEmpty():
+            return templates
+        general = F.transform("template", lambda s, i: F.when(i == level - 1, F.lit("*")).otherwise(s))
+        templates = (templates.withColumn("_node", node).join(wide, ["host", "_node"], "left")
+                     .withColumn("template", F.when(varies & (F.col("_branches") > max_branches), general)
+                                 .otherwise(F.col("template")))
+                     .drop("_node", "_branches").checkpoint())
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], max_branches: int = 50, min_purity: float = 0.8,
@@ -63,37 +80,54 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], max_branches: int = 50,
     """page_id, host, path, rule, verdict, template and purity of every page.
 
     ``rules`` maps rules to allow or block.  ``purity`` is the smoothed share
-    of blocked urls of the page's template; without a rule a page is blocked
-    if it reaches ``min_purity``.  A branch within ``similar`` standard errors
-    of its parent takes the parent's counts.  Only page_id and url are read.
-    It is null where the rules judged no url of the template or its parent;
-    such pages are allowed, and so are urls without a host.
+    of blocked urls of the page's template, or of the nearest one above that it
+    is merged into; without a rule a page is blocked if it reaches
+    ``min_purity``.  A branch within ``similar`` standard errors of its parent
+    is merged.  Only page_id and url are read.  Purity is null where the rules
+    judged no url of the host; such pages are allowed, and so are urls without
+    a host.
     """
     host, path = url_parts(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     pages = pages.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     verdicts = F.create_map(*[F.lit(x) for item in rules.items() for x in item])
-    pages = pages.withColumn("_ruled", verdicts[F.col("rule")]).withColumn("_found", _segments(F.col("path")))
+    pages = (pages.withColumn("_ruled", verdicts[F.col("rule")])
+             .withColumn("_found", F.filter(F.split("path", "/"), lambda s: s != ""))
+             .withColumn("_named", _n_named(F.col("host"), F.col("_found"), rules))
+             .withColumn("_found", F.transform("_found", lambda s, i: F.when(i < F.col("_named"), s)
+                                               .otherwise(F.regexp_replace(s, "[0-9]+", "#")))))
 
     # From here on one row per host and template as found, not per url.
     counts = pages.groupBy("host", "_found").agg(
-        F.count_if(F.col("_ruled") == "block").alias("blocked"), F.count("_ruled").alias("judged"))
-    tree = _generalised(counts.withColumn("template", F.col("_found")), max_branches).checkpoint()
-    branch = F.concat_ws("/", "template")
-    parent = F.concat_ws("/", F.slice("template", 1, 1))
-    sums = [F.sum("blocked").alias("blocked"), F.sum("judged").alias("judged")]
-    own = tree.groupBy("host", branch.alias("branch"), parent.alias("parent")).agg(*sums)
-    above = own.groupBy("host", "parent").agg(F.sum("blocked").alias("_blocked"), F.sum("judged").alias("_judged"))
-    whole = own.groupBy("host").agg((F.sum("blocked") / F.greatest(F.sum("judged"), F.lit(1))).alias("_prior"))
-    rate = F.col("_blocked") / F.greatest("_judged", F.lit(1))
-    error = F.sqrt(rate * (1 - rate) / F.greatest("judged", F.lit(1)))
-    merged = F.abs(F.col("blocked") / F.greatest("judged", F.lit(1)) - rate) <= similar * error
-    alone = (F.col("judged") > 0) & ~merged
-    blocked = F.when(alone, F.col("blocked")).otherwise(F.col("_blocked"))
-    judged = F.when(alone, F.col("judged")).otherwise(F.col("_judged"))
-    purity = F.when(judged > 0, (blocked + prior_weight * F.col("_prior")) / (judged + prior_weight))
-    learned = own.join(above, ["host", "parent"]).join(whole, "host").select("host", "branch", purity.alias("purity"))
-    learned = (tree.select("host", "_found", branch.alias("branch")).join(learned, ["host", "branch"])
+        F.max("_named").alias("_named"), F.count_if(F.col("_ruled") == "block").alias("blocked"),
+        F.count("_ruled").alias("judged"), F.count("*").alias("urls"))
+    tree = _generalised(counts.withColumn("template", F.col("_found")).checkpoint(), max_branches)
+    sums = [F.sum(c).alias(c) for c in ("blocked", "judged", "urls")]
+    total = tree.agg(*sums).first()
+    everywhere = (total.blocked or 0) / (total.urls or 1)
+
+    def smoothed(prior: Column) -> Column:
+        return (F.col("blocked") + prior_weight * prior) / (F.col("urls") + prior_weight)
+
+    def node(depth: Column) -> Column:
+        return F.concat_ws("/", F.slice("template", F.lit(1), depth))
+    # Every template belongs to the nodes of all its beginnings, from the host itself (depth 0) down.
+    depth = F.col("depth")
+    nodes = (tree.groupBy("host", "template").agg(*sums)
+             .withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("template"))))
+             .select("host", F.concat_ws("/", "template").alias("branch"), "depth", node(depth).alias("node"),
+                     node(F.greatest(depth - 1, F.lit(0))).alias("parent"), "blocked", "judged", "urls"))
+    own = nodes.groupBy("host", "depth", "node", "parent").agg(*sums).checkpoint()
+    above = own.select("host", F.col("node").alias("parent"), (F.col("blocked") / F.col("urls")).alias("_rate"))
+    hosts = own.filter((depth == 0) & (F.col("judged") > 0)).select("host", smoothed(F.lit(everywhere)).alias("_prior"))
+    error = F.sqrt(F.col("_rate") * (1 - F.col("_rate")) / F.col("urls"))
+    differs = F.abs(F.col("blocked") / F.col("urls") - F.col("_rate")) > similar * error
+    alone = (own.join(above, ["host", "parent"]).filter((depth == 0) | (F.col("judged") > 0) & differs)
+             .join(hosts, "host").select("host", "node", smoothed(F.col("_prior")).alias("purity")))
+    learned = (nodes.select("host", "branch", "depth", "node").join(alone, ["host", "node"])
+               .groupBy("host", "branch").agg(F.max_by("purity", "depth").alias("purity")))
+    learned = (tree.select("host", "_found", F.concat_ws("/", "template").alias("branch"))
+               .join(learned, ["host", "branch"], "left")
                .select("host", "_found", F.col("branch").alias("template"), "purity"))
     verdict = F.coalesce("_ruled", F.when((F.col("host") != "") & (F.col("purity") >= min_purity), F.lit("block"))
                          .otherwise(F.lit("allow")))

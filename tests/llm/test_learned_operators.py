@@ -68,6 +68,25 @@ def test_url_rules_and_templates(spark):
         ("a.example.com", "/en", "com/", "allow"), ("notexample.com", "/en/", "com/", "allow")]
 
 
+@pytest.mark.parametrize("slugs", [40, 60])
+def test_url_verdicts_do_not_depend_on_a_hosts_size(spark, slugs):
+    # Up to 50 different segments stay as they are, more become one wildcard.
+    rules = {"net/es/": "block", "net/2019/": "block"}
+    words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(slugs)]
+    urls = {"few": ["http://few.net/es/a", *(f"http://few.net/{w}" for w in words)],
+            "most": [*(f"http://most.net/es/{i}" for i in range(900)), *(f"http://most.net/{w}/x" for w in words)],
+            "year": [*(f"http://year.net/2019/{i}" for i in range(90)), *(f"http://year.net/2020/{i}" for i in range(90))],
+            "deep": [*(f"http://deep.net/a/b/c/{w}/d" for w in words), "http://deep.net/es/1"]}
+    pages = spark.createDataFrame([(f"{k}{i}", u) for k, us in urls.items() for i, u in enumerate(us)],
+                                  "page_id string, url string")
+    rows = judge_urls(pages, rules).collect()
+    learned = collections.Counter((r.host, r.verdict) for r in rows if r.rule is None)
+    assert learned == {("few.net", "allow"): slugs, ("most.net", "block"): slugs, ("year.net", "allow"): 90,
+                       ("deep.net", "allow"): slugs}
+    deep = {r.template for r in rows if r.host == "deep.net" and r.rule is None}
+    assert len(deep) == (slugs if slugs <= 50 else 1) and all(t.endswith("/d") for t in deep)
+
+
 def test_mixture_keeps_its_budget(spark):
     texts = [prose(i, 50) for i in range(60)]
     rows = [(i, t, None if i % 30 == 0 else "big" if i % 6 else "small") for i, t in enumerate(texts)]
