@@ -1,6 +1,7 @@
 """Operators that estimate, learn or extract: planted cases, laws and empty tables."""
 
 import collections
+from pydoc_data.topics import topics
 
 import pytest
 
@@ -31,6 +32,15 @@ def test_languages_are_told_apart(spark):
     assert identify_language(test, nothing).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_long_texts_keep_their_language(spark, sf001):
+    # The manual of Python's syntax is long English with a rich vocabulary.
+    manual = " ".join(topics.values())
+    texts = [manual[:20_000], manual[:200_000], manual, manual * 3]
+    model = fit_language_model(spark.read.parquet(f"{sf001}/documents.parquet"))
+    got = identify_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert [r.lang_pred for r in got] == ["en"] * len(texts)
+
+
 def test_faulty_texts_are_rejected(spark):
     good = [prose(i, 100) for i in range(30)]
     bad = [" ".join(f"{w}&&&" for w in prose(50, 90).split()), "SHOUT!! " * 90, "same " * 120, None, "short"]
