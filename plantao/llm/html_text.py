@@ -6,7 +6,10 @@ adverts, forms and comment sections are left out by their element or its
 class.  For the rest, the ratio of text to tags is smoothed along the page
 with a Gaussian, and a two-group split of the smoothed ratios tells content
 from clutter.  The decision is taken per region (the nearest enclosing
-section), so short paragraphs of an article stay with it.
+section), so short paragraphs of an article stay with it.  All that a page
+marks as article or main is one region, whose ratios count more; it also stays
+if it holds most of the text.  Teaser cards marked as articles thus do not
+displace a body that is not marked.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # Elements that hold a part of a page of its own.
 REGIONS = {"article", "main", "section", "div", "td", "body"}
 CONTENT = {"article", "main"}
+# The region of all lines in such elements, and how much more their ratios count.
+MARKED = -1
+MARKED_WEIGHT = 2.0
 # Words that mark an <article> as something else than the page's own.
 FOREIGN = {"comment", "comments", "reply", "replies", "ad", "advert", "advertisement", "sponsored", "promo"}
 _SPLIT = re.compile(r"[^a-z]+")
@@ -105,13 +111,21 @@ class _Lines(HTMLParser):
             self.parts.append(data)
 
 
-def _content_regions(lines: list, sigma: float) -> set:
-    """Regions whose smoothed ratio of text to tags belongs to the upper of two groups."""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+def _smoothed(ratio: np.ndarray, sigma: float) -> np.ndarray:
     reach = np.arange(-int(3 * sigma), int(3 * sigma) + 1)
     kernel = np.exp(-0.5 * (reach / sigma) ** 2)
     smooth = np.convolve(ratio, kernel, "full")[len(reach) // 2:][:len(ratio)]
-    smooth /= np.convolve(np.ones(len(ratio)), kernel, "full")[len(reach) // 2:][:len(ratio)]
+    return smooth / np.convolve(np.ones(len(ratio)), kernel, "full")[len(reach) // 2:][:len(ratio)]
+
+
+def _content_regions(lines: list, sigma: float) -> set:
+    """Regions whose smoothed ratio of text to tags belongs to the upper of two groups."""
+    smooth = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
+    marked = np.array([region == MARKED for _, _, region in lines])
+    # Marked lines lend nothing to their neighbours outside, nor the other way round.
+    for part, weight in ((marked, MARKED_WEIGHT), (~marked, 1.0)):
+        if part.any():
+            smooth[part] = weight * _smoothed(smooth[part], sigma)
     low, high = float(smooth.min()), float(smooth.max())
     for _ in range(20):
         upper = smooth >= (low + high) / 2
@@ -121,7 +135,9 @@ def _content_regions(lines: list, sigma: float) -> set:
     best = {}
     for (_, _, region), value in zip(lines, smooth):
         best[region] = max(best.get(region, 0.0), value)
-    return {region for region, value in best.items() if value >= (low + high) / 2}
+    kept = {region for region, value in best.items() if value >= (low + high) / 2}
+    sizes = np.array([len(text) for text, _, _ in lines])
+    return kept | {MARKED} if 2 * sizes[marked].sum() > sizes.sum() else kept
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
@@ -130,13 +146,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     page.feed(html)
     page.close()
     page._end_line()
-    lines = page.lines
-    if any(region in page.in_content for _, _, region in lines):
-        lines = [line for line in lines if line[2] in page.in_content]
-    elif len({region for _, _, region in lines}) > 1:
-        kept = _content_regions(lines, sigma)
-        lines = [line for line in lines if line[2] in kept]
-    return " ".join(text for text, _, _ in lines)
+    lines = [(text, tags, MARKED if region in page.in_content else region) for text, tags, region in page.lines]
+    kept = _content_regions(lines, sigma) if lines else set()
+    return " ".join(text for text, _, region in lines if region in kept)
 
 
 def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

@@ -128,6 +128,18 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_teaser_cards_do_not_displace_an_unmarked_body():
+    body = [prose(i, n) for i, n in enumerate((60, 80, 8, 70))]
+    paragraphs = "".join(f"<p>{text}</p>" for text in body)
+    cards = "".join(f"<article><h3><a href=x>{prose(i, 4)}</a></h3><p>{prose(i + 9, 9)} <a href=x>more</a></p></article>"
+                    for i in range(5))
+    for page in (f"<div>{paragraphs}</div>{cards}", f"{cards}<div>{paragraphs}</div>"):
+        assert main_text(f"<body>{page}</body>") == " ".join(body)
+    # A marked body stays whole beside a short unmarked block, and so do several articles.
+    assert main_text(f"<article>{paragraphs}</article><div>{prose(5, 12)}</div>") == " ".join(body)
+    assert main_text("".join(f"<article><p>{text}</article>" for text in body)) == " ".join(body)
+
+
 def test_empty_tables(spark):
     docs, bench = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
     pages = spark.createDataFrame([(1, None, None)], "page_id long, url string, html string")
