@@ -1,6 +1,8 @@
 """Find and mask personal data: email and IP addresses, card and phone numbers.
 
-Patterns propose spans.  Four labelers then vote on each: the kind's own
+Patterns propose spans, and so do the gazetteer and the words before a span:
+numbers after a word like "call" or with a known calling code after 00, and
+addresses that spell out their @.  Four labelers then vote on each: the kind's own
 check (digits, ranges, checksum), a gazetteer of known domains and prefixes,
 the words before the span, and its shape.  Expectation maximisation over the
 votes of all spans estimates how reliable each labeler is for each kind, and
@@ -15,6 +17,8 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +33,6 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9]){11,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A character without which a text has no span of the kind.
-NEEDS = {"email": "@", "phone": "+"}
 
 DOMAINS = ["com", "org", "net", "edu", "gov", "io", "info", "biz", "de", "fr", "es", "uk", "br", "pt", "it", "eu"]
 CALLING_CODES = ["1", "33", "34", "39", "44", "49", "55", "61", "81", "86", "91", "351", "353"]
@@ -40,6 +42,17 @@ CUES = {
     "card": "card|visa|master|amex|credit|tarjeta|carte|karte",
     "phone": "phone|call|tel|fax|mobile|whatsapp|telefon",
 }
+_NUMBER = r"[0-9](?:[ ().-]{0,2}[0-9]){6,14}+(?![ ().-]{0,2}[0-9])"
+# Spans that the gazetteer or the words before them propose.  None overlaps a match of the same kind in PATTERNS.
+PROPOSED = {
+    "phone": r"(?=[(0-9])(?:(?<=(?i:\b(?:" + CUES["phone"] + r")[^0-9+\]\n]{0,12}))\(?" + _NUMBER
+             + r"|(?<![0-9+][ ().-]{0,9})(?=00(?:" + "|".join(CALLING_CODES) + "))" + _NUMBER + ")",
+    "email": r"(?<![A-Za-z0-9._%+@-])[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+             r"(?!\.*+[@_%+])",
+}
+# Kind and pattern of all searches, and texts of which one must occur for a match.
+SEARCHES = [*PATTERNS.items(), *PROPOSED.items()]
+NEEDS = {PATTERNS["email"]: ["@"], PATTERNS["phone"]: ["+"], PROPOSED["email"]: ["(at)", "[at]"]}
 FOREIGN_CUES = r"isbn|version|order|invoice|\bref|serial|\bid\b|\bv$"
 CONTEXT_CHARS = 24
 LABELERS = 4
@@ -69,8 +82,26 @@ def passes_check(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
-def _votes(kind: str, hit: Column, before: Column) -> Column:
-    """The labelers' votes as text: y (personal), n (not) or - (abstains) each."""
+def _can_match(text: Column, pattern: str) -> Column:
+    return reduce(or_, [F.contains(text, F.lit(need)) for need in NEEDS.get(pattern, [""])])
+
+
+def _votes(kind: str, pattern: str, hit: Column, before: Column) -> Column:
+    """The labelers' votes as text: y (personal), n (not) or - (abstains) each.
+
+    The kind's own check abstains on spans that its pattern does not match.
+    """
+    said = F.when(before.rlike(f"(?i){FOREIGN_CUES}"), "n").when(before.rlike(f"(?i){CUES[kind]}"), "y").otherwise("-")
+    if pattern == PROPOSED.get(kind):
+        known = {"email": F.lower(F.substring_index(hit, ".", -1)).isin(DOMAINS),
+                 "phone": hit.rlike(r"^\(?(?:0[0-9]|[2-9][0-9]{2}\)?[ .-])")}[kind]
+        # Dates, IP addresses and amounts are no phone numbers.
+        other = {"email": F.lit(False), "phone": hit.rlike(
+            r"^(?:[0-9]{4}([.-])[0-9]{2}\1[0-9]{2}\b.*|[0-9]{1,2}([.-])[0-9]{1,2}\2[0-9]{4}\b.*"
+            r"|[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9]{1,3}(?:\.[0-9]{3})+)$")}[kind]
+        grouped = {"email": hit.rlike("[A-Za-z]{2,}$"), "phone": hit.rlike(r"[0-9][ ().-]+[0-9]{2,}")}[kind]
+        return F.concat(F.lit("-"), F.when(other, "n").when(known, "y").otherwise("-"), said,
+                        F.when(other, "n").when(grouped, "y").otherwise("-"))
     known = {
         "email": F.when(F.lower(F.substring_index(hit, ".", -1)).isin(DOMAINS), "y").otherwise("-"),
         "ip": F.when(hit.rlike(r"^(?:0|127|2[4-9][0-9])\."), "n").otherwise("-"),
@@ -83,35 +114,33 @@ def _votes(kind: str, hit: Column, before: Column) -> Column:
         "card": F.when(hit.rlike(r"^(?:[0-9]{13,16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})$"), "y").otherwise("n"),
         "phone": F.when(hit.rlike(r"[0-9][ ().-]+[0-9]{2,}"), "y").otherwise("-"),
     }[kind]
-    said = F.when(before.rlike(f"(?i){FOREIGN_CUES}"), "n").when(before.rlike(f"(?i){CUES[kind]}"), "y").otherwise("-")
     return F.concat(F.when(passes_check(kind, hit), "y").otherwise("n"), known, said, shape)
 
 
-def _pieces(text: Column, kind: str, body) -> Column:
-    """``body(piece, hit)`` for every match of a kind and the text since the match before it, and the rest."""
-    pattern = F.lit(PATTERNS[kind])
-    return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda hits: F.when(
-        F.size(hits) > 0, F.zip_with(F.split(text, PATTERNS[kind], -1), hits, body)))
+def _pieces(text: Column, pattern: str, body) -> Column:
+    """``body(piece, hit)`` for every match of a pattern and the text since the match before it, and the rest."""
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(
+        F.size(hits) > 0, F.zip_with(F.split(text, pattern, -1), hits, body)))
 
 
 def _proposals(docs: DataFrame) -> DataFrame:
-    """One row per document: an array of kind, number, gap before, length, and votes of its matches."""
+    """One row per document: an array of search, number, gap before, length, and votes of its matches."""
     text = F.coalesce("text", F.lit(""))
 
-    def of(order: int, kind: str) -> Column:
+    def of(order: int, kind: str, pattern: str) -> Column:
         def one(piece: Column, hit: Column) -> Column:
-            return F.struct(F.lit(order).alias("kind"), F.length(piece).alias("gap"), F.length(hit).alias("size"),
-                            _votes(kind, hit, F.right(piece, F.lit(CONTEXT_CHARS))).alias("votes"))
-        found = F.filter(_pieces(text, kind, one), lambda s: s["size"].isNotNull())
-        found = F.transform(found, lambda s, i: F.struct(i.alias("number"), s["kind"].alias("kind"),
+            return F.struct(F.lit(order).alias("search"), F.length(piece).alias("gap"), F.length(hit).alias("size"),
+                            _votes(kind, pattern, hit, F.right(piece, F.lit(CONTEXT_CHARS))).alias("votes"))
+        found = F.filter(_pieces(text, pattern, one), lambda s: s["size"].isNotNull())
+        found = F.transform(found, lambda s, i: F.struct(i.alias("number"), s["search"].alias("search"),
                                                          s["gap"].alias("gap"), s["size"].alias("size"),
                                                          s["votes"].alias("votes")))
-        if kind in NEEDS:
-            found = F.when(F.contains(text, F.lit(NEEDS[kind])), found)
-        return F.coalesce(found, F.array().cast("array<struct<number: int, kind: int, gap: int, size: int, votes: string>>"))
+        if pattern in NEEDS:
+            found = F.when(_can_match(text, pattern), found)
+        return F.coalesce(found, F.array().cast("array<struct<number: int, search: int, gap: int, size: int, votes: string>>"))
 
     return docs.select("doc_id", F.monotonically_increasing_id().alias("_row"),
-                       F.concat(*[of(i, kind) for i, kind in enumerate(PATTERNS)]).alias("found"))
+                       F.concat(*[of(i, *search) for i, search in enumerate(SEARCHES)]).alias("found"))
 
 
 def estimate_reliabilities(counts: list[tuple[int, str, int]], rounds: int = 30) -> dict[tuple[int, str], float]:
@@ -149,14 +178,21 @@ def train_classifier(counts: list[tuple[int, str, int]], chance: dict, rounds: i
 
 
 def fit_spans(proposals: DataFrame, sure: float = 0.9) -> list[list[str]]:
-    """Per kind the combinations of votes that the trained classifier accepts."""
-    counts = [(r.kind, r.votes, r["count"]) for r in
-              proposals.select(F.inline("found")).groupBy("kind", "votes").count().collect()]
-    weights = train_classifier(counts, estimate_reliabilities(counts))
+    """Per search the combinations of votes that the trained classifier accepts.
+
+    Spans of PROPOSED have no check of their own, so one vote against them is enough to leave them out.
+    """
+    counts = [(r.search, r.votes, r["count"]) for r in
+              proposals.select(F.inline("found")).groupBy("search", "votes").count().collect()]
+    chance, weights = estimate_reliabilities(counts), {}
+    # Proposals are few beside the matches of PATTERNS, so each of their searches is trained by itself.
+    for group in [range(len(PATTERNS)), *([i] for i in range(len(PATTERNS), len(SEARCHES)))]:
+        weights |= train_classifier([c for c in counts if c[0] in group], chance)
     def score(kind, votes):
         return sum(weights.get(k, 0.0) for k in [(kind, -1, "")] + [(kind, i, v) for i, v in enumerate(votes)])
-    return [sorted(v for k, v, _ in counts if k == kind and score(k, v) >= math.log(sure / (1 - sure)))
-            for kind in range(len(PATTERNS))]
+    return [sorted(v for k, v, _ in counts if k == kind and score(k, v) >= math.log(sure / (1 - sure))
+                   and (kind < len(PATTERNS) or "n" not in v))
+            for kind in range(len(SEARCHES))]
 
 
 def _accepted(votes: Column, allowed: list[str]) -> Column:
@@ -174,14 +210,15 @@ def find_personal_data(docs: DataFrame, sure: float = 0.9) -> DataFrame:
     proposals = _proposals(docs).checkpoint()
     allowed = fit_spans(proposals, sure)
     kept = F.lit(False)
-    for kind, votes in enumerate(allowed):
-        kept = F.when(F.col("kind") == kind, _accepted(F.col("votes"), votes)).otherwise(kept)
-    so_far = Window.partitionBy("_row", "kind").orderBy("number")
+    for search, votes in enumerate(allowed):
+        kept = F.when(F.col("search") == search, _accepted(F.col("votes"), votes)).otherwise(kept)
+    so_far = Window.partitionBy("_row", "search").orderBy("number")
     end = F.sum(F.col("gap") + F.col("size")).over(so_far)
     names = F.array(*map(F.lit, PATTERNS))
+    kind = F.get(F.array(*[F.lit(list(PATTERNS).index(name)) for name, _ in SEARCHES]), F.col("search")).alias("kind")
     spans = (proposals.filter(F.size("found") > 0).select("_row", F.inline("found")).withColumn("end", end)
              .filter(kept).groupBy("_row").agg(F.sort_array(F.collect_list(F.struct(
-                 (F.col("end") - F.col("size")).alias("start"), "kind", "end",
+                 (F.col("end") - F.col("size")).alias("start"), kind, "end",
                  F.col("votes").startswith("y").alias("checked")))).alias("_spans")))
     named = F.transform("_spans", lambda s: F.struct(F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"),
                                                      s["end"].alias("end"), s["checked"].alias("checked")))
@@ -189,9 +226,9 @@ def find_personal_data(docs: DataFrame, sure: float = 0.9) -> DataFrame:
         named, F.array().cast("array<struct<kind: string, start: bigint, end: bigint, checked: boolean>>")).alias("spans")))
 
 
-def _masked(kind: str, allowed: list[str]):
+def _masked(kind: str, pattern: str, allowed: list[str]):
     def piece_and_mask(piece: Column, hit: Column) -> Column:
-        is_span = _accepted(_votes(kind, hit, F.right(piece, F.lit(CONTEXT_CHARS))), allowed)
+        is_span = _accepted(_votes(kind, pattern, hit, F.right(piece, F.lit(CONTEXT_CHARS))), allowed)
         return F.concat(piece, F.when(hit.isNull(), "").when(is_span, f"[{kind.upper()}]").otherwise(hit))
     return piece_and_mask
 
@@ -202,10 +239,10 @@ def mask_personal_data(docs: DataFrame, sure: float = 0.9) -> DataFrame:
     All columns stay; n_chars, where there is one, follows the new text.
     Kinds are masked one after the other, so overlapping spans leave nothing.
     """
-    for kind, allowed in zip(PATTERNS, fit_spans(_proposals(docs), sure)):
-        text = F.coalesce(F.array_join(_pieces(F.col("text"), kind, _masked(kind, allowed)), ""), "text")
-        if kind in NEEDS:
-            text = F.when(F.contains("text", F.lit(NEEDS[kind])), text).otherwise(F.col("text"))
+    for (kind, pattern), allowed in zip(SEARCHES, fit_spans(_proposals(docs), sure)):
+        text = F.coalesce(F.array_join(_pieces(F.col("text"), pattern, _masked(kind, pattern, allowed)), ""), "text")
+        if pattern in NEEDS:
+            text = F.when(_can_match(F.col("text"), pattern), text).otherwise(F.col("text"))
         docs = docs.withColumn("text", text)
     if "n_chars" in docs.columns:
         docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -49,6 +49,21 @@ def test_faulty_texts_are_rejected(spark):
     assert [got[i] for i in ids] == [True] * 30 + [False] * 5
 
 
+def test_personal_data_without_its_usual_form(spark):
+    # All numbers and addresses are made up for the test.
+    texts = ["Please call (017) 555-7713 now", "tel 020 7946 0958", "from 0044 20 7946 0958.", "ann.b (at) example.org",
+             "call +1 (555) 123-4567", "call 2024-01-15 again", "we sold 020 7946 0958 pieces", "call host 192.168.100.20",
+             *(f"write to person{i}[at]example.com" for i in range(5))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked == ["Please call [PHONE] now", "tel [PHONE]", "from [PHONE].", "[EMAIL]", "call [PHONE]", *texts[5:7],
+                      "call host [IP]", *["write to [EMAIL]"] * 5]
+    found = personal_data.find_personal_data(docs).orderBy("doc_id").collect()
+    assert [[(s.kind, texts[r.doc_id][s.start:s.end], s.checked) for s in r.spans] for r in found[:5]] == [
+        [("phone", "(017) 555-7713", False)], [("phone", "020 7946 0958", False)], [("phone", "0044 20 7946 0958", False)],
+        [("email", "ann.b (at) example.org", False)], [("phone", "+1 (555) 123-4567", True)]]
+
+
 def test_licences(spark):
     texts = ["Under the MIT-License, under the mit license", "cc by nc by", None, "the of and",
              f"{prose(1, 40)} {TEMPLATES['bsd']} {prose(2, 40)}", "Apache License, Version 2.0"]
