@@ -17,6 +17,8 @@ from plantao.llm.mixing import mix_sources
 from plantao.llm.personal_data import PATTERNS, find_personal_data
 from plantao.llm.quality import judge_quality
 from plantao.llm.repeats import remove_repeats
+from plantao.llm.secrets import PATTERNS as SECRET_PATTERNS
+from plantao.llm.secrets import find_secrets
 from plantao.llm.simhash import near_duplicates
 from plantao.llm.url_filter import judge_urls
 
@@ -109,3 +111,16 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    found = find_secrets(_table(spark, folder, "documents"))
+    certain = F.filter("spans", lambda s: s["kind"].isin(*SECRET_PATTERNS))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in SECRET_PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
