@@ -72,15 +72,18 @@ def unresolved_days(days: DataFrame) -> DataFrame:
     return days.filter(F.col("company_id").isNull()).select("file", "row_no", "slug", F.lit("tenant").alias("reason"))
 
 
+def latest_facts(facts: DataFrame) -> DataFrame:
+    """Per key the fact with the greatest (file, row_no)."""
+    w = Window.partitionBy(*FACT_KEY).orderBy(F.col("file").desc(), F.col("row_no").desc())
+    return facts.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+
 def presence_upsert(stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Stored presence with every incoming fact written over its key.
 
-    Per key the fact with the greatest (file, row_no) wins and replaces the
-    stored row entirely; other stored rows stay.
+    Per key the latest fact replaces the stored row entirely; other stored rows stay.
     """
-    w = Window.partitionBy(*FACT_KEY).orderBy(F.col("file").desc(), F.col("row_no").desc())
-    winners = (facts.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-               .select(*PRESENCE_COLUMNS))
+    winners = latest_facts(facts).select(*PRESENCE_COLUMNS)
     kept = stored.select(*PRESENCE_COLUMNS).join(winners.select(*FACT_KEY), FACT_KEY, "left_anti")
     return kept.unionByName(winners)
 
