@@ -78,6 +78,19 @@ def latest_facts(facts: DataFrame) -> DataFrame:
     return facts.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
+def merge_by_source(stored: DataFrame, facts: DataFrame) -> DataFrame:
+    """Stored presence and incoming facts, both with file and row_no; the latest of each key stays.
+
+    Facts of an older file therefore do not replace those of a newer one,
+    whichever comes in first.  A file that comes in again replaces its own.
+    """
+    columns = [*PRESENCE_COLUMNS, "file", "row_no"]
+    both = stored.select(*columns, F.lit(0).alias("_new")).unionByName(facts.select(*columns, F.lit(1).alias("_new")))
+    latest = Window.partitionBy(*FACT_KEY).orderBy(
+        F.col("file").desc_nulls_last(), F.col("row_no").desc(), F.col("_new").desc())
+    return both.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").select(*columns)
+
+
 def presence_upsert(stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Stored presence with every incoming fact written over its key.
 

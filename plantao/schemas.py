@@ -67,6 +67,10 @@ DAILY_PRESENCE = _schema(
     "matricula STRING, departamento STRING, fonte STRING, registered_by STRING")
 PRESENCE_COLUMNS = [f.name for f in DAILY_PRESENCE.fields]
 
+# Presence with the timesheet row that each day comes from; both are null or 0 for days stored before.
+SOURCED_PRESENCE = StructType([
+    *DAILY_PRESENCE.fields, StructField("file", StringType()), StructField("row_no", IntegerType())])
+
 IMPORT_LOGS = _schema(
     "log_id BIGINT, company_id STRING, source STRING, started_at TIMESTAMP, "
     "finished_at TIMESTAMP, status STRING, records_fetched BIGINT, "

@@ -62,7 +62,9 @@ def _raw_facts(pages: DataFrame) -> DataFrame:
 
 
 def mark_pages(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Add ``total`` (page 1's integer total, NULL otherwise) and ``kept`` to page facts.
+    """Add ``total`` (page 1's integer total, NULL otherwise), ``kept`` and ``ends`` to page facts.
+
+    ``ends`` marks the page at which the walk stops by its rules, rather than for want of the next page.
 
     Repeated facts of a page (from repeated identical rows) count once.
 
@@ -89,10 +91,19 @@ def mark_pages(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
                      | (F.col("_read") >= F.coalesce(F.col("total"), F.lit(0))))
          .withColumn("_stopped", F.coalesce(F.max("_stop").over(before_here), F.lit(False)))
          .withColumn("kept", ~F.col("_broken") & ~F.col("_stopped"))
+         .withColumn("ends", F.col("_in_sequence") & ~F.col("_stopped") & (~F.col("valid") | F.col("_stop")))
          )
     return p.drop("page_total", "_in_sequence", "_broken", "_read", "_stop", "_stopped")
 
 
+def finished_runs(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Extracts of which every page that a scan reads has landed: run_id.
+
+    Pages that land later change nothing about them.
+    """
+    return mark_pages(_raw_facts(pages), page_size).filter("ends").select("run_id").distinct()
+
+
 def page_cutoff(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per extract: pages and records kept, the announced total, completeness.
 

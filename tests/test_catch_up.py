@@ -1,6 +1,7 @@
 """Catching up in several jobs: counters add up, nothing is applied twice, and failures change nothing."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from plantao.plans import catch_up
 from plantao.plans.attendance import Timesheets
 from plantao.plans.changes import snapshot_diff
 from plantao.plans.feed import Feed
-from plantao.schemas import MAPPED_COLUMNS, PROCEDURES
+from plantao.schemas import COMPANIES, FEED_PAGES, MAPPED_COLUMNS, PROCEDURES
 from plantao.session import state_dir
 from plantao.sources import store
 
@@ -27,7 +28,7 @@ def inserted(log, source):
 
 
 def test_catch_up_applies_each_run_once(spark, sf001, tmp_path):
-    # First only the earlier half of the extracts and files has landed, then all of them.
+    # First only the later half of the extracts and files has landed, then all of them.
     root = str(tmp_path / "landed")
     for name in ALL_TABLES:
         os.makedirs(f"{root}/{name}.parquet")
@@ -35,7 +36,7 @@ def test_catch_up_applies_each_run_once(spark, sf001, tmp_path):
     cut = full["feed_pages"].agg(F.percentile_approx(F.col("fetched_at"), 0.5)).first()[0]
     middle = full["sheet_grid"].select("file").distinct().orderBy("file").collect()
     middle = middle[len(middle) // 2].file
-    early = {"feed_pages": F.col("fetched_at") < cut, "sheet_grid": F.col("file") < middle}
+    early = {"feed_pages": F.col("fetched_at") >= cut, "sheet_grid": F.col("file") >= middle}
     for name, table in full.items():
         table.filter(early.get(name, F.lit(True))).write.mode("append").parquet(f"{root}/{name}.parquet")
     first = {r.import_id: r for r in catch_up.sync_catch_up(spark, root).collect()}
@@ -51,6 +52,7 @@ def test_catch_up_applies_each_run_once(spark, sf001, tmp_path):
 
     folder = state_dir(spark, "sync_catch_up", root)
     procedures, presence = current(spark, f"{folder}/feed", "procedures"), current(spark, f"{folder}/timesheets", "daily_presence")
+    presence = presence.drop("file", "row_no")
     assert full["procedures"].count() + inserted(log, "cidnefro_api") == procedures.count()
     assert full["daily_presence"].count() + inserted(log, "secullum_ponto") == presence.count()
     assert snapshot_diff(Feed(spark, sf001).backfilled(), procedures).isEmpty()
@@ -58,6 +60,36 @@ def test_catch_up_applies_each_run_once(spark, sf001, tmp_path):
     assert merged.exceptAll(presence).isEmpty() and presence.exceptAll(merged).isEmpty()
 
 
+def page(run, number, day, records, total):
+    at = dt.datetime(2026, 10, day)
+    data = [{"id": f"p{i}", "date": "05/10/2026", "situation": status} for i, status in records]
+    return run, "made-up", number, at, at, json.dumps({"total": total, "data": data})
+
+
+def test_extract_in_two_parts_and_a_late_one(spark, tmp_path):
+    """600 procedures: the second poll lands first and only its first page; then the rest and the older poll."""
+    root, folder = str(tmp_path / "landed"), str(tmp_path / "state")
+    company = [("c1", "made-up", "Made up", dt.datetime(2026, 1, 1))]
+    spark.createDataFrame(company, COMPANIES).write.parquet(f"{root}/companies.parquet")
+    spark.createDataFrame([], PROCEDURES).write.parquet(f"{root}/procedures.parquet")
+    statuses = {"old": "agendado", "new": "realizado"}
+    pages = {(run, n): page(run, n, day, [(i, statuses[run]) for i in span], 600)
+             for run, day in (("old", 1), ("new", 2)) for n, span in ((1, range(500)), (2, range(500, 600)))}
+
+    def land_and_sync(*chosen):
+        spark.createDataFrame([pages[c] for c in chosen], FEED_PAGES).write.mode("append").parquet(f"{root}/feed_pages.parquet")
+        spark.catalog.clearCache()
+        log = catch_up.catch_up_procedures(spark, root, folder).collect()
+        return {r.import_id: (r.records_fetched, r.records_inserted, r.records_updated, r.records_unchanged) for r in log}
+    assert land_and_sync(("new", 1)) == {"new": (500, 500, 0, 0)}
+    assert land_and_sync(("new", 2), ("old", 2)) == {"new": (600, 600, 0, 0), "old": (0, 0, 0, 0)}
+    log = land_and_sync(("old", 1))
+    assert log["new"] == (600, 600, 0, 0) and log["old"][:2] == (600, 0)
+    table = current(spark, folder, "procedures")
+    assert {(r.status, r["count"]) for r in table.groupBy("status").count().collect()} == {("realizado", 600)}
+    assert snapshot_diff(Feed(spark, root).backfilled(), table).isEmpty()
+
+
 def test_labels_follow_the_extract_before(spark):
     stored = spark.createDataFrame([], PROCEDURES)
     hashes = ["a", "a", "b", "b", "a"]
@@ -75,7 +107,7 @@ def test_failed_catch_up_changes_nothing(spark, sf001, tmp_path, monkeypatch):
     def broken(*args):
         raise ValueError("made-up failure")
     with monkeypatch.context() as patched:
-        patched.setattr(catch_up, "apply_to_touched", broken)
+        patched.setattr(catch_up, "apply_to_history", broken)
         with pytest.raises(ValueError):
             catch_up.catch_up_procedures(spark, sf001, folder)
     assert store.current_version(spark, folder) is None
