@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -22,8 +23,14 @@ def derived(spark, payloads):
 
 def pages_frame(spark, rows):
     """Feed page rows (run_id, page_no, body) with fixed times and slug."""
-    import datetime as dt
     t = dt.datetime(2026, 10, 2, 12, 0)
     data = [(r, "t", p, t, t, b if isinstance(b, str) else json.dumps(b)) for r, p, b in rows]
     return spark.createDataFrame(
         data, "run_id string, slug string, page_no int, fetched_at timestamp, landed_at timestamp, body string")
+
+
+def page(run, number, day, records, total):
+    """A landed feed page of made-up procedures, ``records`` being pairs of number and status."""
+    at = dt.datetime(2026, 10, day)
+    data = [{"id": f"p{i}", "date": "05/10/2026", "situation": status} for i, status in records]
+    return run, "made-up", number, at, at, json.dumps({"total": total, "data": data})

@@ -1,7 +1,6 @@
 """Catching up in several jobs: counters add up, nothing is applied twice, and failures change nothing."""
 
 import datetime as dt
-import json
 import os
 
 import pytest
@@ -15,6 +14,7 @@ from plantao.plans.feed import Feed
 from plantao.schemas import COMPANIES, FEED_PAGES, MAPPED_COLUMNS, PROCEDURES
 from plantao.session import state_dir
 from plantao.sources import store
+from tests.helpers import page
 
 ALL_TABLES = ["companies", "feed_pages", "sheet_grid", "technicians", "daily_presence", "procedures", "import_logs"]
 
@@ -60,12 +60,6 @@ def test_catch_up_applies_each_run_once(spark, sf001, tmp_path):
     assert merged.exceptAll(presence).isEmpty() and presence.exceptAll(merged).isEmpty()
 
 
-def page(run, number, day, records, total):
-    at = dt.datetime(2026, 10, day)
-    data = [{"id": f"p{i}", "date": "05/10/2026", "situation": status} for i, status in records]
-    return run, "made-up", number, at, at, json.dumps({"total": total, "data": data})
-
-
 def test_extract_in_two_parts_and_a_late_one(spark, tmp_path):
     """600 procedures: the second poll lands first and only its first page; then the rest and the older poll."""
     root, folder = str(tmp_path / "landed"), str(tmp_path / "state")
