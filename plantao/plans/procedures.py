@@ -78,19 +78,33 @@ def sync_window(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_page(spark: SparkSession, root: str, slug: str = "utn", page: int = 2,
                  length: int = 500) -> DataFrame:
-    """Page ``page`` of a tenant's stored procedures, newest date first, ties by id.
-
-    A top-k keeps only ``page * length`` rows per task before the final
-    ordering, so the sort never holds the tenant's whole table.
-    """
+    """Page ``page`` of a tenant's stored procedures, newest date first, ties by id."""
     t = Tables(spark, root)
     company = slug_matches(t.companies).filter((F.col("slug") == slug) & (F.col("matches") == 1))
     rows = t.procedures.join(company.select("company_id"), "company_id", "left_semi")
     order = [F.col("procedure_date").desc_nulls_last(), F.col("external_id").asc()]
-    top = rows.select("external_id", "procedure_date", "status").orderBy(*order).limit(page * length)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return (ranked.filter(F.col("rank") > (page - 1) * length)
-            .select("rank", "external_id", "procedure_date", "status"))
+    return rows_between(rows.select("external_id", "procedure_date", "status"), order,
+                        (page - 1) * length + 1, page * length).select("rank", "external_id", "procedure_date", "status")
+
+
+def rows_between(rows: DataFrame, order: list, first: int, last: int) -> DataFrame:
+    """The rows ranked ``first`` to ``last`` (from 1) in a total order, with their ``rank``.
+
+    All tasks sort a range of the rows each.  The ranges' row counts tell which
+    of them hold the wanted ranks, so no task sees more than its own range,
+    however deep the page lies.
+    """
+    # The id holds the number of the range above bit 33 and the row's place in it below.
+    placed = rows.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33).alias("part")
+    wanted, rank, before = F.lit(False), F.lit(None).cast("long"), 0
+    for r in sorted(placed.groupBy(part).count().collect()):
+        start = r.part << 33
+        if before < last and before + r["count"] >= first:
+            here = F.col("_at").between(start + max(first - before - 1, 0), start + min(last - before, r["count"]) - 1)
+            wanted, rank = wanted | here, F.when(here, F.col("_at") - start + before + 1).otherwise(rank)
+        before += r["count"]
+    return placed.filter(wanted).withColumn("rank", rank).drop("_at")
 
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
