@@ -134,23 +134,25 @@ class Landmarks:
 
 def fit_language_model(labelled: DataFrame, per_language: int = 400, landmarks: int = 40,
                        ridge: float = 0.1) -> LanguageModel:
-    """Fit on a sample of about ``per_language`` different texts of each language.
+    """Fit on a sample of about ``per_language`` different texts of each language, one at least.
 
-    ``labelled`` needs text and lang; rows without either are left out.  The
-    sample is drawn by a hash of the text, so it is the same on every run.
+    ``labelled`` needs text and lang; rows without either are left out, and
+    repeated texts count once.  The sample is drawn by a hash of the text, so it
+    is the same on every run.
     About ``landmarks`` texts of each language become the landmarks.  The
     driver receives the runs of the landmarks, and of the other sampled texts
     only their likeness to each landmark.
     """
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel([UNKNOWN], np.zeros(0, np.uint32), np.zeros((0, 1), np.float32))
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / float(1 << 52)
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"),
+                                     F.min(share).alias("least")).collect()
+    if not texts:
+        return LanguageModel([UNKNOWN], np.zeros(0, np.uint32), np.zeros((0, 1), np.float32))
 
     def sample(size: int) -> DataFrame:
-        shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, size / n)])
-        return rows.filter(share < shares[F.col("lang")]).dropDuplicates(["lang", "text"])
+        shares = F.create_map(*[F.lit(x) for r in texts for x in (r.lang, max(size / max(r.n, 1), r.least))])
+        return rows.filter(share <= shares[F.col("lang")]).dropDuplicates(["lang", "text"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,6 +32,16 @@ def test_languages_are_told_apart(spark):
     assert identify_language(test, nothing).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_copies_do_not_hide_a_language(spark):
+    def frame(rows):
+        return spark.createDataFrame(list(rows), "doc_id long, text string, lang string")
+    different = [(i, prose(i, 30), "aa") for i in range(500)]
+    copies = [(1000 + i, "éèk rst zzk krs tér " * 9, "bb") for i in range(5000)]
+    assert {r.lang_pred for r in identify_language(frame(copies), fit_language_model(frame(copies))).collect()} == {"bb"}
+    model = fit_language_model(frame(different + copies))
+    assert identify_language(frame(different + copies), model).filter("lang_pred = 'bb'").count() == 5000
+
+
 def test_long_texts_keep_their_language(spark, sf001):
     # The manual of Python's syntax is long English with a rich vocabulary.
     manual = " ".join(topics.values())
