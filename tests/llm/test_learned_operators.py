@@ -141,6 +141,21 @@ def test_mixture_keeps_its_budget(spark):
     assert all(sorted(p) == list(range(len(p))) for p in passes.values())
 
 
+def test_partial_pass_skips_only_what_does_not_fit(spark):
+    """One source is mostly one long text, which is longer than the part of a pass that it gets."""
+    rows = [(i, prose(i, 10), "small") for i in range(50)] + [(i, prose(i, 10), "long") for i in range(100, 130)]
+    for long_id in range(200, 212):
+        docs = spark.createDataFrame([*rows, (long_id, prose(long_id, 900), "long")], "doc_id long, text string, source string")
+        out = mix_sources(docs, budget=600, entropy=1.0, carry=["text"]).collect()
+        words = collections.Counter()
+        for r in out:
+            words[r.source] += r.n_tokens
+            assert len(r.text.split()) == r.n_tokens
+        assert words == {"small": 300, "long": 300}
+    everything = mix_sources(docs, budget=20 * 1700, max_passes=4.0).groupBy("doc_id").count()
+    assert {r["count"] for r in everything.collect()} == {4}
+
+
 PAGE = """<html><head><title>t</title><body><nav><a href=x>Home</a></nav><div class="cookie-notice">We use cookies</div>
 <article><h1>Big &amp; small</h1><p>First <b>bold</b>   text.<p>ok<div class="ad">Buy now</div></article>
 <div id=comments><p>Nice post, thanks for it</div><footer>(c)</footer>"""
