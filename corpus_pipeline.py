@@ -40,8 +40,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Order the documents as a stream that mixes their sources to target weights."""
-    return mix_sources(docs)
+    """Order the documents as a stream that mixes their sources to target weights, with their masked text."""
+    return mix_sources(docs, carry=["text"])
 
 
 STAGES = [

@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 
 from plantao.llm.textops import (
     PUNCTUATION,
+    by_key,
     byte_codes,
     gram_hashes,
     hash_segments,
     sliding_argmin,
     text_bytes,
     text_groups,
+    with_row_key,
 )
 
 FILTER_BITS = 23
@@ -163,6 +165,6 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
-    """The documents that share no window with the benchmark, with all their columns."""
-    hits = benchmark_hits(docs, benchmark, window, gram).filter("n_hit > 0").select("doc_id")
-    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that share no window with the benchmark, with all their columns; ids may be null or repeat."""
+    hits = benchmark_hits(by_key(docs), benchmark, window, gram).filter("n_hit > 0").select(F.col("doc_id").alias("_key"))
+    return with_row_key(docs).join(hits, "_key", "left_anti").select(*docs.columns)

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from plantao.llm.textops import (
     PIECE_BYTES,
     WHITE_SPACE,
+    by_key,
     byte_codes,
     gram_hashes,
     hash_segments,
     mix,
     text_bytes,
     text_groups,
+    with_row_key,
 )
 
 SYMBOLS = "#*$%&|<>"
@@ -44,6 +46,8 @@ _BYTE_COUNTS = {
     "n_capitals": _marks(lambda b: 65 <= b <= 90),
     "n_small": _marks(lambda b: 97 <= b <= 122),
     "n_shouts": _marks(lambda b: chr(b) in "!?"),
+    # First bytes of kana and Chinese characters, which are written without spaces.
+    "n_unspaced": _marks(lambda b: 0xE3 <= b <= 0xE9),
 }
 MEASURES = ["n_words", *_BYTE_COUNTS, "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -139,16 +143,20 @@ def estimate_posteriors(patterns: pd.DataFrame, rounds: int = 50) -> pd.DataFram
     return patterns.assign(quality=good[:, 0])
 
 
-def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, threshold: float = 0.5, any_script: bool = False) -> DataFrame:
     """The measures of every document with votes, quality (0 to 1) and kept.
 
     A document is kept if its quality reaches ``threshold`` and it passes two
     plain limits: at least 50 words, and at most half of them repeated
     (``base_failed`` otherwise).  Only doc_id and text are read.  The
     estimation reads counts per pattern of votes, at most two to the number
-    of rules, gathered over all documents.
+    of rules, gathered over all documents.  With ``any_script`` two characters
+    of a script without spaces count as a word.
     """
-    measured = text_measures(docs).withColumn("votes", rule_votes()).checkpoint()
+    measured = text_measures(docs)
+    if any_script:
+        measured = measured.withColumn("n_words", F.col("n_words") + F.floor(F.col("n_unspaced") / 2))
+    measured = measured.withColumn("votes", rule_votes()).checkpoint()
     posteriors = estimate_posteriors(measured.groupBy("votes").count().toPandas())
     spark = docs.sparkSession
     table = spark.createDataFrame(posteriors[["votes", "quality"]], "votes string, quality double")
@@ -158,6 +166,6 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents judged good, with all their columns."""
-    kept = judge_quality(docs, threshold).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The documents judged good, in any script, with all their columns; ids may be null or repeat."""
+    kept = judge_quality(by_key(docs), threshold, any_script=True).filter("kept").select(F.col("doc_id").alias("_key"))
+    return with_row_key(docs).join(kept.distinct(), "_key", "left_semi").select(*docs.columns)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantao.llm.components import connected_components
-from plantao.llm.textops import text_bytes
+from plantao.llm.textops import by_key, text_bytes, with_row_key
 
 SHARD_ROWS = 2048
 CROWDED_ROWS = 16384
@@ -182,7 +182,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, with all its columns."""
-    keep = (near_duplicates(docs, shingle, max_bits).filter(F.col("doc_id") == F.col("component_id"))
-            .select("doc_id").distinct())
-    return docs.join(keep, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates, the one with the smallest id, with all its columns.
+
+    Documents without an id are kept only where no other of their group has one.
+    """
+    groups = near_duplicates(by_key(docs), shingle, max_bits)
+    keep = groups.filter(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_key")).agg(
+        F.count("*").alias("_copies")).checkpoint()
+    kept = with_row_key(docs).join(keep.select("_key"), "_key", "left_semi")
+    if not keep.filter("_copies > 1").isEmpty():
+        kept = kept.dropDuplicates(["_key"])
+    return kept.select(*docs.columns)

@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PIECE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -18,6 +20,21 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = {}
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """The documents with ``_key``, which tells them apart even where ids are null or repeat.
+
+    Equal keys mean equal id and text.  A key is never null, and documents with
+    an id come first in its order.
+    """
+    return docs.withColumn("_key", F.struct(
+        F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text")))
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """Texts with their key in place of the id, for operators that report per doc_id."""
+    return with_row_key(docs).select(F.col("_key").alias("doc_id"), "text")
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
