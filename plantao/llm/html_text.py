@@ -6,7 +6,8 @@ adverts, forms and comment sections are left out by their element or its
 class.  For the rest, the ratio of text to tags is smoothed along the page
 with a Gaussian, and a two-group split of the smoothed ratios tells content
 from clutter.  The decision is taken per region (the nearest enclosing
-section), so short paragraphs of an article stay with it.  All that a page
+section), so short paragraphs of an article stay with it, and a table, a list of
+links or a short section between two content regions belongs to them.  All that a page
 marks as article or main is one region, whose ratios count more; it also stays
 if it holds most of the text.  Teaser cards marked as articles thus do not
 displace a body that is not marked.
@@ -15,6 +16,7 @@ displace a body that is not marked.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -44,51 +46,88 @@ MARKED = -1
 MARKED_WEIGHT = 2.0
 # Words that mark an <article> as something else than the page's own.
 FOREIGN = {"comment", "comments", "reply", "replies", "ad", "advert", "advertisement", "sponsored", "promo"}
+# Words that may stand beside one of those in a name, as in "site-header" or "top-menu".
+PLACES = {"site", "page", "main", "global", "top", "bottom", "left", "right", "box", "block", "bar", "area", "wrapper",
+          "container", "section", "list", "links", "inner", "outer", "primary", "secondary", "mobile", "desktop", "form",
+          "post", "article", "user", "google", "slot", "unit", "text", "message", "overlay", "policy", "buttons", "id"}
+# Elements that end where another of their kind begins, and which ones they end.
+ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
+        "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 _SPLIT = re.compile(r"[^a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
+def _is_clutter(tag: str, attrs: list) -> bool:
+    """Whether an element's class, id or role names clutter.
+
+    All words of a name must say so: "cookie-notice" does, "notice-period" does not.
+    """
+    names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()]
+    marks = FOREIGN if tag in CONTENT else CLUTTER
+    for name in names:
+        words = {w for w in _SPLIT.split(name) if w}
+        if words & marks and words <= CLUTTER | PLACES:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, region) per block of a page."""
+    """Collects (text, tags, region) per block of a page.
+
+    How many elements of each name are open is counted, so each event takes the
+    same time however many were never closed.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open, self.lines, self.parts, self.tags = [], [], [], 0
+        self.names, self.inside = Counter(), [0]
         self.skipped, self.regions, self.in_content = 0, 0, set()
 
     def _end_line(self):
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            region = next((r for _, _, r in reversed(self.open) if r), 0)
-            self.lines.append((text, self.tags, region))
+            self.lines.append((text, self.tags, self.inside[-1]))
         self.parts, self.tags = [], 0
 
+    def _leave(self) -> str:
+        name, skip, region = self.open.pop()
+        self.names[name] -= 1
+        self.skipped -= skip
+        if region:
+            self.inside.pop()
+        return name
+
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self._end_line()
         self.tags += 1
         if tag in VOID:
             return
-        if tag == "body" or tag in CONTENT:
-            self._leave_unclosed(tag)
-        words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in _SPLIT.split(v.lower())}
-        marks = FOREIGN if tag in CONTENT else CLUTTER
-        skip = tag in SKIPPED or tag != "body" and not marks.isdisjoint(words)
+        self._leave_unclosed(tag)
+        skip = tag in SKIPPED or tag not in INLINE and tag != "body" and _is_clutter(tag, attrs)
         region = 0
         if tag in REGIONS:
             self.regions += 1
             region = self.regions
-            inside = next((r for _, _, r in reversed(self.open) if r), 0)
-            if tag in CONTENT or inside in self.in_content:
+            if tag in CONTENT or self.inside[-1] in self.in_content:
                 self.in_content.add(region)
+            self.inside.append(region)
         self.open.append((tag, skip, region))
+        self.names[tag] += 1
         self.skipped += skip
 
     def _leave_unclosed(self, tag):
-        """A body ends all that is open, an article a head or menu that was never closed."""
-        ended = None if tag == "body" else {"head", "title", "nav", "menu"}
-        while any(ended is None or name in ended for name, _, _ in self.open):
-            self.skipped -= self.open.pop()[1]
+        """A body ends all that is open, an article a head or menu that was never closed, a paragraph another."""
+        if tag == "body":
+            while self.open:
+                self._leave()
+        elif tag in CONTENT:
+            while any(self.names[name] for name in ("head", "title", "nav", "menu")):
+                self._leave()
+        elif tag in ENDS and any(self.names[name] for name in ENDS[tag]):
+            while self.open and (self.open[-1][0] in INLINE or self.open[-1][0] in ENDS[tag]):
+                self._leave()
 
     def handle_startendtag(self, tag, attrs):
         if tag not in INLINE:
@@ -99,12 +138,9 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self._end_line()
         self.tags += 1
-        if any(name == tag for name, _, _ in self.open):
-            while True:
-                name, skip, _ = self.open.pop()
-                self.skipped -= skip
-                if name == tag:
-                    break
+        if self.names[tag]:
+            while self._leave() != tag:
+                pass
 
     def handle_data(self, data):
         if not self.skipped:
@@ -148,7 +184,12 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     page._end_line()
     lines = [(text, tags, MARKED if region in page.in_content else region) for text, tags, region in page.lines]
     kept = _content_regions(lines, sigma) if lines else set()
-    return " ".join(text for text, _, region in lines if region in kept)
+    good = [region in kept for _, _, region in lines]
+    if MARKED not in kept and any(good):
+        # What stands between two parts of an unmarked article is part of it; marked cards are not.
+        first, last = good.index(True), len(good) - good[::-1].index(True)
+        good[first:last] = [region != MARKED for _, _, region in lines[first:last]]
+    return " ".join(text for (text, _, _), stays in zip(lines, good) if stays)
 
 
 def extract_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

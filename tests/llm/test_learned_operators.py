@@ -1,6 +1,7 @@
 """Operators that estimate, learn or extract: planted cases, laws and empty tables."""
 
 import collections
+import time
 from pydoc_data.topics import topics
 
 import pytest
@@ -180,6 +181,25 @@ def test_teaser_cards_do_not_displace_an_unmarked_body():
     assert main_text("".join(f"<article><p>{text}</article>" for text in body)) == " ".join(body)
 
 
+def test_articles_stay_whole():
+    long = [f"<p>{prose(i, 60)}</p>" for i in range(3)]
+    links = "<div><p>" + " ".join(f"<a href=x>{w}</a>" for w in prose(7, 12).split()) + "</p></div>"
+    table = "<table><tr><td>a<td>12<tr><td>b<td>7</table>"
+    body = f"<div>{long[0]}</div><section><p>short</p></section><div>{long[1]}</div>{links}{table}<div>{long[2]}</div>"
+    plain = " ".join([prose(0, 60), "short", prose(1, 60), prose(7, 12), "a 12 b 7", prose(2, 60)])
+    assert main_text(f"<body><nav>menu</nav>{body}<div class='site-footer'>(c)</div></body>") == plain
+    inside = ("<p class='notice-period'>A month's notice.</p><pre>x = 1 <span class='hljs-comment'># one</span></pre>"
+              "<div class='cookie-notice'>We use cookies</div><p class=ad>Buy now<p>The end.")
+    assert main_text(f"<article>{long[0]}{inside}</article>") == f"{prose(0, 60)} A month's notice. x = 1 # one The end."
+
+
+@pytest.mark.parametrize("tag", ["<p>", "<b>", "<div>", "<li><a href=x>", "<td>", "<span><p>"])
+def test_unclosed_tags_take_time_in_proportion(tag):
+    start = time.process_time()
+    assert main_text(f"{tag}word " * 100_000).count("word") == 100_000
+    assert time.process_time() - start < 20
+
+
 def test_empty_tables(spark):
     docs, bench = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
     pages = spark.createDataFrame([(1, None, None)], "page_id long, url string, html string")
