@@ -13,9 +13,13 @@ urls, so a few blocked urls do not decide for a host.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantao.session import job_dir
+
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -52,27 +56,41 @@ def _n_named(host: Column, parts: Column, rules: dict[str, str]) -> Column:
     return F.greatest(*named)
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows, stored in the shared folder.
+
+    Unlike a checkpoint, a table carries over no size estimate from the joins
+    behind it; those would multiply from level to level.
+    """
+    path = job_dir(rows.sparkSession, "url_templates", uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _generalised(templates: DataFrame, max_branches: int) -> DataFrame:
     """Turn the segments below a node into wildcards where the node has too many different ones.
 
-    Goes down level by level for as long as a node has more than ``max_branches`` paths.
+    Goes from the first level that has such a node to the next one that then
+    has.  One aggregation over the beginnings of all paths finds it, so levels
+    at which paths do not part cost nothing.
     """
-    level = 1
+    level, segment = 0, F.get("template", F.col("_level") - 1)
     while True:
-        node = F.concat_ws("/", F.slice("template", 1, level - 1)).alias("_node")
-        varies = F.col("_named") < level
-        wide = (templates.filter(F.size("template") >= level).select("host", "template", "_named").distinct()
-                .groupBy("host", node).agg(F.count("*").alias("_paths"), F.count_distinct(
-                    F.when(varies, F.get("template", F.lit(level - 1)))).alias("_branches"))
-                .filter(F.col("_paths") > max_branches).drop("_paths").checkpoint())
-        if wide.isEmpty():
+        below = templates.filter(F.size("template") > level).select(
+            "host", "template", "_named", F.explode(F.sequence(F.lit(level + 1), F.size("template"))).alias("_level"))
+        node = F.concat_ws("/", F.slice("template", F.lit(1), F.col("_level") - 1)).alias("_node")
+        wide = (below.filter(F.col("_named") < F.col("_level")).groupBy("host", "_level", node)
+                .agg(F.count_distinct(segment).alias("_branches")).filter(F.col("_branches") > max_branches).checkpoint())
+        level = wide.agg(F.min("_level")).first()[0]
+        if level is None:
             return templates
+        here = wide.filter(F.col("_level") == level).select("host", "_node", F.lit(True).alias("_wide"))
         general = F.transform("template", lambda s, i: F.when(i == level - 1, F.lit("*")).otherwise(s))
-        templates = (templates.withColumn("_node", node).join(wide, ["host", "_node"], "left")
-                     .withColumn("template", F.when(varies & (F.col("_branches") > max_branches), general)
-                                 .otherwise(F.col("template")))
-                     .drop("_node", "_branches").checkpoint())
-        level += 1
+        templates = _written(
+            templates.withColumn("_node", F.when(F.size("template") >= level, F.concat_ws("/", F.slice("template", 1, level - 1))))
+            .join(here, ["host", "_node"], "left")
+            .withColumn("template", F.when(F.col("_wide") & (F.col("_named") < level), general).otherwise(F.col("template")))
+            .drop("_node", "_wide"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], max_branches: int = 50, min_purity: float = 0.8,

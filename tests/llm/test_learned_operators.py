@@ -123,6 +123,18 @@ def test_url_verdicts_do_not_depend_on_a_hosts_size(spark, slugs):
     assert len(deep) == (slugs if slugs <= 50 else 1) and all(t.endswith("/d") for t in deep)
 
 
+def test_shared_segments_cost_nothing(spark):
+    def seconds(shared):
+        start = "/".join("abcdefgh"[i % 8] for i in range(shared))
+        words = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(60)]
+        pages = spark.createDataFrame([(w, f"http://deep.net/{start}/{w}/x") for w in words], "page_id string, url string")
+        before = time.monotonic()
+        assert {r.template for r in judge_urls(pages, {"net/es/": "block"}).collect()} == {f"{start}/*/x"}
+        return time.monotonic() - before
+    seconds(4)
+    assert seconds(40) < 2 * seconds(4) + 5
+
+
 def test_mixture_keeps_its_budget(spark):
     texts = [prose(i, 50) for i in range(60)]
     rows = [(i, t, None if i % 30 == 0 else "big" if i % 6 else "small") for i, t in enumerate(texts)]
