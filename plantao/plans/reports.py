@@ -40,7 +40,7 @@ def _month(c: str) -> Column:
     return F.trunc(F.col(c), "month")
 
 
-def _clock_text_minutes(c: str) -> Column:
+def clock_text_minutes(c: str) -> Column:
     """Minutes of an H:MM or HH:MM clock (hour 0-23, minute 0-59), else NULL."""
     t = strip(F.col(c))
     m = F.regexp_extract(t, r"^([0-9]{1,2}):([0-9]{2})$", 0)
@@ -117,7 +117,7 @@ def hospital_daily_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def _durations(spark: SparkSession, root: str) -> DataFrame:
     s = synced(spark, root)
-    d = _clock_text_minutes("end_time") - _clock_text_minutes("start_time")
+    d = clock_text_minutes("end_time") - clock_text_minutes("start_time")
     return s.withColumn("duration_min", F.when(d < 0, d + 1440).otherwise(d).cast("int"))
 
 
@@ -134,7 +134,7 @@ def double_bookings(sessions: DataFrame) -> DataFrame:
     """
     sessions = sessions.withColumn("_hospital", name_key(F.col("hospital_name"))).filter(
         (F.col("_hospital") != "") & (F.col("duration_min") > 0))
-    begin = F.unix_date("procedure_date") * 1440 + _clock_text_minutes("start_time")
+    begin = F.unix_date("procedure_date") * 1440 + clock_text_minutes("start_time")
     named = (_slots(sessions.withColumn("_begin", begin))
              .select(*ops.KEY, "name_key", "hospital_name", "_hospital", "_begin",
                      (F.col("_begin") + F.col("duration_min")).alias("_end")).distinct())
@@ -165,7 +165,7 @@ def technician_double_booking(spark: SparkSession, root: str) -> DataFrame:
 
 def start_delay(spark: SparkSession, root: str) -> DataFrame:
     s = synced(spark, root)
-    delay = _clock_text_minutes("start_time") - _clock_text_minutes("estimated_start")
+    delay = clock_text_minutes("start_time") - clock_text_minutes("estimated_start")
     d = s.withColumn("_delay", delay).filter(F.col("_delay").isNotNull()
                                              & F.col("procedure_date").isNotNull())
     return (d.groupBy("company_id", "hospital_name", _month("procedure_date").alias("month"))

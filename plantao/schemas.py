@@ -77,6 +77,10 @@ IMPORT_LOGS = _schema(
     "records_inserted BIGINT, records_updated BIGINT, records_unchanged BIGINT, "
     "error_detail STRING, expected_next_run TIMESTAMP")
 
+STORED_FILES = _schema(
+    "file_id BIGINT, table_name STRING, partition STRING, path STRING, size_bytes BIGINT, "
+    "written_at TIMESTAMP, superseded_at TIMESTAMP")
+
 # Run log rows this package appends: the stored columns plus the run id and
 # the error and duplicate counters.
 RUN_LOG = _schema(
@@ -94,4 +98,5 @@ TABLES = {
     "technicians": TECHNICIANS,
     "daily_presence": DAILY_PRESENCE,
     "import_logs": IMPORT_LOGS,
+    "stored_files": STORED_FILES,
 }

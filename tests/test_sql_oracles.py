@@ -9,15 +9,17 @@ import pytest
 
 import plantao.plans.procedures as P
 import plantao.plans.reports as R
+from plantao.plans import upkeep
 
 SQL_DIR = os.path.join(os.path.dirname(P.__file__), "sql")
 TABLES = ["companies", "feed_pages", "sheet_grid", "technicians", "import_logs", "procedures",
-          "daily_presence"]
+          "daily_presence", "stored_files"]
 QUERIES = {
     "tenant_lookup": P.tenant_lookup,
     "late_landings": P.late_landings,
     "page_cutoff": P.page_cutoff,
     "extract_audit": P.extract_audit,
+    "stored_table_compaction": upkeep.stored_table_compaction,
     "sync_health": R.sync_health,
     "technician_name_variants": R.technician_name_variants,
 }
