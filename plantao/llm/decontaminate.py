@@ -33,7 +33,8 @@ from plantao.llm.textops import (
     with_row_key,
 )
 
-FILTER_BITS = 23
+# A filter has 16 bits for every hash, but no more than these; beyond that it lets more windows through to the join.
+MOST_FILTER_BITS = 28
 _WORDS = byte_codes(PUNCTUATION)
 
 
@@ -77,17 +78,18 @@ def _item_rows(window: int, gram: int):
 
 
 def _bit_filter(hashes: DataFrame) -> np.ndarray:
-    """A bit per possible ending of a hash: at most 2**FILTER_BITS bits, however many hashes."""
-    slot = F.expr(f"hash & {(1 << FILTER_BITS) - 1}")
+    """A bit per possible ending of a hash, 32 to a number."""
+    size = min(MOST_FILTER_BITS, max(10, (16 * hashes.count()).bit_length()))
+    slot = F.expr(f"hash & {(1 << size) - 1}")
     words = (hashes.groupBy(F.shiftright(slot, 5).cast("int").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(hash & 31 as int))")).alias("bits")).toPandas())
-    out = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 31 as int))")).alias("bits")).toPandas())
+    out = np.zeros(1 << (size - 5), dtype=np.uint32)
     out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return out
 
 
 def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    slot = hashes & np.uint64(32 * len(bits) - 1)
     return (bits[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32)) & 1 == 1
 
 
