@@ -3,9 +3,8 @@
 A byte goes if a string of ``length`` bytes covers it that also starts
 earlier: in a document with a smaller id, or further up in the same one.
 
-Sorting every suffix of the corpus is not needed for that.  As in induced
-suffix sorting, only sampled suffixes are sorted and the rest follow from
-their neighbours: each ``length``-byte window is represented by the sampled
+Sorting every suffix of the corpus is not needed for that.  Windows are told
+apart by hashes at sampled positions: each ``length``-byte window is represented by the sampled
 position inside it (its smallest hash of GRAM bytes, the same one in equal
 windows).  Consecutive windows with one representative form a run, about one
 per 35 bytes.  Runs are brought together by Spark's external sort: of runs with
@@ -80,7 +79,7 @@ def _later(doc, start, text):
 
 # What is known of a run before the shuffle.
 _COMPARE, _REPEATED, _UNSURE = 0, 1, 2
-_ROW = "doc_id long, start long, windows int, gram long, text int, state int"
+_ROW = "doc_id long, start long, windows int, gram long, text long, state int"
 
 
 def _rows(doc, start, size, gram, text, state, **more):
@@ -102,7 +101,7 @@ def _rows(doc, start, size, gram, text, state, **more):
     return pa.record_batch({
         "doc_id": pa.array(doc), "start": pa.array(start), "windows": pa.array(size.astype(np.int32)),
         "gram": pa.array(np.where(known == _COMPARE, gram[taken], own).view(np.int64)),
-        "text": pa.array(text[taken].astype(np.uint32).view(np.int32)), "state": pa.array(known.astype(np.int32)),
+        "text": pa.array(text[taken].view(np.int64)), "state": pa.array(known.astype(np.int32)),
         **{name: pa.array(values[taken]) for name, values in more.items()}})
 
 
