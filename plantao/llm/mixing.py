@@ -105,25 +105,27 @@ def mix_sources(docs: DataFrame, budget: int | None = None, entropy: float = 0.9
     sources = sources.withColumn("_left", F.col("_target") - F.col("_whole") * F.col("tokens")).checkpoint()
 
     # Tokens of a source up to each document in shuffled order: within buckets, after the sums of earlier
-    # buckets; of all its documents, and of those short enough for what is left.
+    # buckets; of all its documents, and of those short enough for what is left.  Documents meet their
+    # source's figures by bucket, so that a large source is not one task.
     key = ["_source", "_bucket"]
-    docs = docs.withColumn("_bucket", F.floor(F.col("_u") * math.ceil(n_docs / BUCKET_DOCS))).join(
-        sources.select("_source", "_left"), "_source")
+    docs = docs.withColumn("_bucket", F.floor(F.col("_u") * math.ceil(n_docs / BUCKET_DOCS)))
+    sums = docs.groupBy(*key).agg(F.sum("n_tokens").alias("_sum")).join(sources, "_source").checkpoint()
+    docs = docs.join(sums.select(*key, "_left"), key)
     short = F.when(F.col("n_tokens") <= F.col("_left"), F.col("n_tokens"))
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
 
     def before(column: str) -> Column:
         return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-    order = F.struct("_u", "doc_id", "n_tokens")
-    buckets = docs.groupBy(*key).agg(F.sum("n_tokens").alias("_sum"), F.coalesce(F.sum(short), F.lit(0)).alias("_short")).select(
-        *key, "_short", before("_sum").alias("_before"), before("_short").alias("_short_before")).join(sources, "_source")
+    buckets = sums.join(docs.groupBy(*key).agg(F.coalesce(F.sum(short), F.lit(0)).alias("_short")), key)
     # Only the bucket in which a source's share fills up is gathered, about BUCKET_DOCS lengths at most.
-    buckets = buckets.withColumn("_space", F.col("_left") - F.col("_short_before")).checkpoint()
+    buckets = buckets.withColumn("_before", before("_sum")).withColumn("_short_before", before("_short")).withColumn(
+        "_space", F.col("_left") - F.col("_short_before")).checkpoint()
     filling = (F.col("_space") > 0) & (F.col("_short") > F.col("_space"))
     lengths = (docs.filter(short.isNotNull()).join(buckets.filter(filling).select(*key, "_space"), key)
-               .groupBy(*key).agg(F.sort_array(F.collect_list(order)).alias("_all"), F.first("_space").alias("_space")))
+               .groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("_u", "doc_id", "n_tokens"))).alias("_all"),
+                                  F.first("_space").alias("_space")))
     fitting = lengths.select(*key, _fitting(F.transform("_all", lambda d: d["n_tokens"]), F.col("_space")).alias("_fits"))
-    buckets = buckets.drop("_left").join(fitting, key, "left")
+    buckets = buckets.drop("_left", "_sum").join(fitting, key, "left")
     inside = Window.partitionBy(*key).orderBy("_u", "doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, 0)
     docs = docs.join(buckets, key).withColumns({
         "_end": F.col("_before") + F.sum("n_tokens").over(inside),
