@@ -1,10 +1,11 @@
 """Judge text quality by weighing rules that vote, not by demanding that all pass.
 
-Most rules look for one fault and vote bad where they find it; one votes good
-on text that looks like plain prose.  Otherwise they abstain.  Expectation
-maximisation over the votes of all documents estimates how often each rule is
-right; the posterior probability of good text, given a document's votes, then
-decides.
+Some rules look for a fault and vote bad where they find it, others for a trait
+of ordinary prose and vote good; otherwise they abstain.  Expectation
+maximisation over the votes of all documents estimates how often each rule
+speaks up on good and on bad text.  The votes of a document, each weighed by
+that ratio, give the posterior probability of good text, which decides.  A fault
+that also turns up in otherwise good text thus weighs little.
 """
 
 from __future__ import annotations
@@ -111,8 +112,10 @@ RULES = {
     "capitals": ("b", "n_capitals > 0.6 * (n_capitals + n_small)"),
     "repeated_lines": ("b", "n_dup_lines > 0.6 * n_lines"),
     "repeated_words": ("b", "n_repeat_words > 0.4 * n_words"),
-    "plain_prose": ("g", "word_chars <= 9 * n_words and n_symbols <= 0.05 * n_words and n_shouts <= 0.1 * n_words "
-                         "and n_capitals <= 0.2 * (n_capitals + n_small) and n_repeat_words <= 0.2 * n_words"),
+    "usual_words": ("g", "word_chars >= 3 * n_words and word_chars <= 7 * n_words"),
+    "few_symbols": ("g", "n_symbols <= 0.05 * n_words and n_shouts <= 0.1 * n_words"),
+    "sentences": ("g", "n_capitals > 0 and n_capitals <= 0.2 * (n_capitals + n_small)"),
+    "variety": ("g", "n_repeat_words <= 0.1 * n_words and n_dup_lines <= 0.2 * n_lines"),
 }
 
 
@@ -121,26 +124,37 @@ def rule_votes(rules: dict = RULES) -> Column:
     return F.concat(*[F.when(F.expr(test), vote).otherwise("-") for vote, test in rules.values()])
 
 
+# How often a rule is taken to vote good on good and bad text, and bad on both, before any text is seen.
+PRIOR_RATES = {"g": (0.8, 0.4), "b": (0.05, 0.5)}
+
+
 def estimate_posteriors(patterns: pd.DataFrame, rounds: int = 50) -> pd.DataFrame:
     """Probability of good text for each pattern of votes, by expectation maximisation.
 
-    ``patterns`` has votes and count.  Each round re-estimates how often each
-    rule agrees with the posteriors, then the posteriors.  Good and bad start
-    even and stay so: else a fault that one rule finds would be outvoted by
-    how common good text is.
+    ``patterns`` has votes and count.  It starts from a count of votes in which
+    a bad one weighs three good ones.  Each round estimates how often every rule
+    votes on good and on bad text, and from votes and abstentions alike which
+    texts are good.  In the end only votes count, so that missing a trait of good
+    text is no fault; good and bad are taken to be equally likely beforehand.
     """
     if patterns.empty:
         return patterns.assign(quality=[])
     votes = np.array([list(v) for v in patterns["votes"]])
-    sign = (votes == "g").astype(float) - (votes == "b")
-    weight = patterns["count"].to_numpy(dtype=float)[:, None]
-    right = np.full(sign.shape[1], 0.8)
+    cast = np.concatenate([votes == "g", votes == "b"], axis=1).astype(float)
+    prior = np.repeat([PRIOR_RATES["g"], PRIOR_RATES["b"]], votes.shape[1], axis=0).T
+    weight = patterns["count"].to_numpy(dtype=float)
+
+    def chance(odds: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    good = chance((votes == "g").sum(axis=1) - 3.0 * (votes == "b").sum(axis=1))
     for _ in range(rounds):
-        good = 1 / (1 + np.exp(-sign @ np.log(right / (1 - right))))[:, None]
-        agrees = np.where(sign > 0, good, 1 - good) * (sign != 0)
-        right = ((weight * agrees).sum(0) + 4) / ((weight * (sign != 0)).sum(0) + 5)
-        right = np.clip(right, 0.55, 0.999)
-    return patterns.assign(quality=good[:, 0])
+        rates = [np.clip(((weight * share) @ cast + 2 * known) / ((weight * share).sum() + 2), 0.01, 0.99)
+                 for share, known in zip((good, 1 - good), prior)]
+        spoke, silent = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
+        good = chance(cast @ spoke + (1 - cast) @ silent)
+    # A bad vote may count for nothing, but never for a text, nor a good vote against it.
+    means_good = np.arange(len(spoke)) < votes.shape[1]
+    return patterns.assign(quality=chance(cast @ np.where(means_good, np.maximum(spoke, 0), np.minimum(spoke, 0))))
 
 
 def judge_quality(docs: DataFrame, threshold: float = 0.5, any_script: bool = False) -> DataFrame:

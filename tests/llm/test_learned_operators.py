@@ -4,7 +4,9 @@ import collections
 import time
 from pydoc_data.topics import topics
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from plantao.llm import decontaminate, personal_data, quality, repeats, simhash
 from plantao.llm.html_text import extract_text, main_text
@@ -60,6 +62,24 @@ def test_faulty_texts_are_rejected(spark):
     assert [got[i] for i in ids] == [True] * 30 + [False] * 5
 
 
+def test_reliable_rules_outweigh_traits_of_good_text():
+    """Rule 0 finds faults in ordinary text, rule 1 in text that lacks the traits of rules 2 to 4."""
+    counts = {"--ggg": 5000, "b-ggg": 400, "-bg--": 300, "-b-g-": 300, "-b---": 300, "b-g--": 1, "--g--": 20}
+    got = quality.estimate_posteriors(pd.DataFrame(list(counts.items()), columns=["votes", "count"]))
+    chance = dict(zip(got["votes"], got["quality"]))
+    assert chance["b-ggg"] > 0.5 and chance["b-g--"] > 0.5 > chance["-bg--"]
+    assert chance["--ggg"] >= chance["b-ggg"] and chance["--g--"] > 0.5
+
+
+def test_quality_follows_labels(spark, sf001):
+    """Of labelled documents that pass the plain limits, nearly all good ones stay and no bad one."""
+    judged = quality.judge_quality(spark.read.parquet(f"{sf001}/documents.parquet")).filter("not base_failed")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    kept = {r.label: r.kept for r in judged.join(labels, "doc_id").groupBy("label").agg(
+        F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.98 and kept[0] < 0.02
+
+
 def test_personal_data_without_its_usual_form(spark):
     # All numbers and addresses are made up for the test.
     texts = ["Please call (017) 555-7713 now", "tel 020 7946 0958", "from 0044 20 7946 0958.", "ann.b (at) example.org",
