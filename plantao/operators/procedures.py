@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plantao.functions import feed_fields as ff
 from plantao.functions.text import strip
 from plantao.functions.variant import (
-    drop_members, extract, is_object, json_text, member, raw_text, truthy)
+    extract, is_object, json_text, member, raw_text, truthy)
 from plantao.operators.tenant import stamp_tenant
 from plantao.schemas import MAPPED_COLUMNS
 

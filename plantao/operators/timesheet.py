@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from plantao.functions import clock as ck
 from plantao.functions.text import strip
-from plantao.operators.tenant import stamp_tenant
 
 HEADER_ROWS = 10
 

@@ -30,7 +30,8 @@ def rests_below(presence: DataFrame, least: int = LEAST_REST) -> DataFrame:
     The latest end of all earlier periods counts, not that of the last one.
     """
     start, end = clock_text_minutes("entrada"), clock_text_minutes("saida")
-    periods = (presence.filter((F.col("status") == "presente") & F.col("name").isNotNull() & start.isNotNull() & end.isNotNull())
+    worked = (F.col("status") == "presente") & F.col("name").isNotNull() & start.isNotNull() & end.isNotNull()
+    periods = (presence.filter(worked)
                .withColumn("_start", _minute(F.col("date"), start))
                .withColumn("_end", _minute(F.col("date"), end) + F.when(end < start, 1440).otherwise(0)))
     earlier = Window.partitionBy("technician_id").orderBy("_start").rangeBetween(Window.unboundedPreceding, -1)
@@ -55,13 +56,15 @@ def exposures(procedures: DataFrame, days: int = EXPOSED_DAYS) -> DataFrame:
     raw = F.try_parse_json("raw_data")
     machine = F.when(F.schema_of_variant(F.try_variant_get(raw, "$.maquina", "variant")) == "STRING",
                      F.try_variant_get(raw, "$.maquina", "string"))
-    sessions = (procedures.filter((F.lower(strip(F.col("status"))) == "realizado") & F.col("procedure_date").isNotNull()
-                                  & F.col("hospital_name").isNotNull())
-                .select("company_id", "hospital_name", machine.alias("maquina"), name_key(F.col("patient_name")).alias("_patient"),
+    done = F.lower(strip(F.col("status"))) == "realizado"
+    sessions = (procedures.filter(done & F.col("procedure_date").isNotNull() & F.col("hospital_name").isNotNull())
+                .select("company_id", "hospital_name", machine.alias("maquina"),
+                        name_key(F.col("patient_name")).alias("_patient"),
                         "procedure_date", F.coalesce(clock_text_minutes("start_time"), F.lit(0)).alias("_start"), "external_id",
                         (F.lower(strip(F.col("localization"))) == "isolamento").alias("_isolated"))
                 .filter("maquina <> '' and _patient <> ''"))
-    in_order = Window.partitionBy("company_id", "hospital_name", "maquina").orderBy("procedure_date", "_start", "external_id")
+    machine = Window.partitionBy("company_id", "hospital_name", "maquina")
+    in_order = machine.orderBy("procedure_date", "_start", "external_id")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     source = F.struct("_patient", "procedure_date", "external_id")
     sessions = sessions.withColumn("_last", F.last(F.when(F.col("_isolated"), source), ignorenulls=True).over(before))
@@ -71,7 +74,8 @@ def exposures(procedures: DataFrame, days: int = EXPOSED_DAYS) -> DataFrame:
     exposed = sessions.withColumn("_source", F.when(another, F.col("_last")).otherwise(other))
     since = F.datediff("procedure_date", F.col("_source.procedure_date"))
     return exposed.filter(since <= days).select(
-        "company_id", "external_id", "maquina", F.col("_source.external_id").alias("source_external_id"), since.alias("days"))
+        "company_id", "external_id", "maquina", F.col("_source.external_id").alias("source_external_id"),
+        since.alias("days"))
 
 
 def machine_exposure(spark: SparkSession, root: str) -> DataFrame:
