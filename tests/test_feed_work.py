@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from plantao.functions.variant import extract
 from plantao.sources.feed import parse_pages
 
 
@@ -10,3 +11,12 @@ def test_pages_stay_spread_over_tasks(spark):
         (F.col("id") % 3).cast("string").alias("run_id"), F.lit("s").alias("slug"), F.col("id").cast("int").alias("page_no"),
         F.lit("2026-01-01").cast("timestamp").alias("fetched_at"), F.lit('{"data": []}').alias("body"))
     assert parse_pages(pages).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_filters_do_not_read_members_again(spark):
+    texts = spark.range(1).select(F.format_string('{"id": "%s", "classification": {"name": "x"}}', "id").alias("text"))
+    records = texts.select(F.parse_json("text").alias("rec"))
+    found = extract(records, "rec", ["id", "classification.name"]).filter(F.col("_s_id") == "0")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "variant_get" in line]
+    assert found.select("_k_id", "_s_id", "_s_classification__name").first() == ("STRING", "0", "x")
