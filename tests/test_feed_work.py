@@ -1,8 +1,13 @@
 """The work of reading records is done once per record and spread evenly."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from plantao.functions.feed_fields import CHECKED_PATHS, FINGERPRINT_FIELDS
 from plantao.functions.variant import extract
+from plantao.operators.merge import WATCHED_COLUMNS
+from plantao.plans.feed import Feed
 from plantao.sources.feed import parse_pages
 
 
@@ -20,3 +25,14 @@ def test_filters_do_not_read_members_again(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "variant_get" in line]
     assert found.select("_k_id", "_s_id", "_s_classification__name").first() == ("STRING", "0", "x")
+
+
+def test_deciding_on_writes_reads_only_the_members_behind_the_fingerprint(spark, sf001):
+    feed = Feed(spark, sf001)
+    read = {c for df in (feed.versions, feed.checked) for c in
+            re.findall(r"_k_(\w+?)#", df._jdf.queryExecution().optimizedPlan().toString())}
+    assert read == {*CHECKED_PATHS, *FINGERPRINT_FIELDS}
+    same = ["run_id", "company_id", "external_id", "page_no", "pos", "fetched_at", "copies", "sync_hash", *WATCHED_COLUMNS]
+    assert feed.versions.count() > 0
+    assert feed.versions.select(same).exceptAll(feed.kept.select(same)).isEmpty()
+    assert feed.kept.select(same).exceptAll(feed.versions.select(same)).isEmpty()
