@@ -9,6 +9,7 @@ from plantao.functions.variant import extract
 from plantao.operators.merge import WATCHED_COLUMNS
 from plantao.plans.feed import Feed
 from plantao.sources.feed import parse_pages
+from tests.helpers import pages_frame
 
 
 def test_pages_stay_spread_over_tasks(spark):
@@ -27,12 +28,16 @@ def test_filters_do_not_read_members_again(spark):
     assert found.select("_k_id", "_s_id", "_s_classification__name").first() == ("STRING", "0", "x")
 
 
-def test_deciding_on_writes_reads_only_the_members_behind_the_fingerprint(spark, sf001):
-    feed = Feed(spark, sf001)
+def test_deciding_on_writes_reads_only_the_members_behind_the_fingerprint(spark):
+    # Made-up records: two copies of one, one changed in the next extract, one without an id.
+    first = [{"id": 1, "bed": 7, "technician1": "Zoé"}, {"id": 1, "bed": 8}, {"id": "2", "date": "05/10/2026"}, {"bed": 1}]
+    feed = Feed(spark, "", pages=pages_frame(spark, [
+        ("r1", 1, {"total": 4, "data": first}), ("r2", 1, {"total": 1, "data": [{"id": 2, "situation": "realizado"}]})]))
+    feed.companies = spark.createDataFrame([("c", "t")], "id string, slug string")
     read = {c for df in (feed.versions, feed.checked) for c in
             re.findall(r"_k_(\w+?)#", df._jdf.queryExecution().optimizedPlan().toString())}
     assert read == {*CHECKED_PATHS, *FINGERPRINT_FIELDS}
     same = ["run_id", "company_id", "external_id", "page_no", "pos", "fetched_at", "copies", "sync_hash", *WATCHED_COLUMNS]
-    assert feed.versions.count() > 0
-    assert feed.versions.select(same).exceptAll(feed.kept.select(same)).isEmpty()
-    assert feed.kept.select(same).exceptAll(feed.versions.select(same)).isEmpty()
+    versions = feed.versions.select(same).orderBy("run_id", "pos").collect()
+    assert [(r.run_id, r.external_id, r.pos, r.copies) for r in versions] == [("r1", "1", 1, 2), ("r1", "2", 2, 1), ("r2", "2", 0, 1)]
+    assert versions == feed.kept.select(same).orderBy("run_id", "pos").collect()
