@@ -8,7 +8,7 @@ from plantao.functions.feed_fields import CHECKED_PATHS, FINGERPRINT_FIELDS
 from plantao.functions.variant import extract
 from plantao.operators.merge import WATCHED_COLUMNS
 from plantao.plans.feed import Feed
-from plantao.sources.feed import parse_pages
+from plantao.sources.feed import parse_pages, records_at, scan_members
 from tests.helpers import pages_frame
 
 
@@ -41,3 +41,16 @@ def test_deciding_on_writes_reads_only_the_members_behind_the_fingerprint(spark)
     versions = feed.versions.select(same).orderBy("run_id", "pos").collect()
     assert [(r.run_id, r.external_id, r.pos, r.copies) for r in versions] == [("r1", "1", 1, 2), ("r1", "2", 2, 1), ("r2", "2", 0, 1)]
     assert versions == feed.kept.select(same).orderBy("run_id", "pos").collect()
+
+
+def test_members_are_taken_from_the_page_without_copying_records(spark):
+    # Made-up elements: objects, one of them empty, and values that are no objects.
+    pages = pages_frame(spark, [("r", 1, {"total": 6, "data": [{"id": 1, "x": 2}, {}, "text", None, [1], {"id": None}]})])
+    members = scan_members(pages, ("id", "classification.name"))
+    assert "array<variant>" not in members._jdf.queryExecution().optimizedPlan().toString()
+    found = extract(members, "rec", ["id"]).orderBy("pos")
+    assert [(r.pos, r.rec is None, r._k_id, r._s_id) for r in found.collect()] == [
+        (0, False, "BIGINT", "1"), (1, False, None, None), (2, True, None, None), (3, True, None, None),
+        (4, True, None, None), (5, False, "VOID", None)]
+    places = spark.createDataFrame([("r", 1, 0), ("r", 1, 2)], "run_id string, page_no int, pos int")
+    assert [r.record for r in records_at(pages, places).orderBy("pos").collect()] == ['{"id":1,"x":2}', '"text"']
